@@ -64,6 +64,11 @@ def count_by_cell(cells: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> D
     return cells.groupBy(*keys, *CELL).agg(F.count(F.lit(1)).alias("count"))
 
 
+def in_extent_col(grid: Grid | GridCols) -> Column:
+    """Whether the row's ``x, y, z`` cell lies inside the grid's inclusive bounds."""
+    return in_extent(F.col("x"), F.col("y"), F.col("z"), _grid_cols(grid))
+
+
 def filter_in_extent(cells: DataFrame, grid: Grid | GridCols) -> DataFrame:
     """Cells inside the grid's inclusive bounds."""
     g = _grid_cols(grid)
