@@ -30,8 +30,9 @@ def timestamp(expr: str) -> str:
             f"THEN TRY_CAST(trim({expr}) AS TIMESTAMP) END)")
 
 
-def decoded_trips(point_col: str = "pickup_point", time_col: str = "pickup_time") -> str:
-    """A SELECT giving every trips row with lon, lat (NULL unless valid) and ts."""
+def decoded_trips(point_col: str = "pickup_point", time_col: str = "pickup_time",
+                  source: str = "trips") -> str:
+    """A SELECT giving every row of ``source`` with lon, lat (NULL unless valid) and ts."""
     parts = point_parts(point_col)
     return f"""
 SELECT t.*,
@@ -40,7 +41,7 @@ SELECT t.*,
        CASE WHEN len(pp) = 2 AND {number('pp[1]')} IS NOT NULL AND {number('pp[2]')} IS NOT NULL
             THEN {number('pp[2]')} END AS lat,
        {timestamp(time_col)} AS ts
-FROM (SELECT *, {parts} AS pp FROM trips) t
+FROM (SELECT *, {parts} AS pp FROM {source}) t
 """
 
 

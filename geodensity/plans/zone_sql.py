@@ -1,8 +1,122 @@
-"""Reference SQL (DuckDB) for the zone jobs in :mod:`geodensity.plans.zone_reports`."""
+"""Reference SQL (DuckDB) for the zone jobs in :mod:`geodensity.plans.zone_reports`.
 
-from geodensity.plans.sql_common import PAIRS
+Containment is a plain range join of every point row with every upright zone
+row; nothing is collapsed or binned first.
+"""
+
+from geodensity.plans.sql_common import PAIRS, UPRIGHT_ZONES, decoded_trips
 
 HOT_ZONE_ANALYSIS_SQL = f"""
 SELECT rectangle, count(*)::BIGINT AS count
 FROM ({PAIRS}) GROUP BY rectangle ORDER BY rectangle
 """
+
+HOT_ZONES_TIME_WINDOW_SQL = f"""
+SELECT rectangle, count(*)::BIGINT AS count
+FROM ({PAIRS})
+WHERE ts >= TIMESTAMP '2009-02-01 00:00:00' AND ts < TIMESTAMP '2009-02-08 00:00:00'
+GROUP BY rectangle ORDER BY rectangle
+"""
+
+TOP_ZONES_BY_MONTH_SQL = f"""
+SELECT month, rank::INT AS rank, rectangle, count FROM (
+  SELECT month, rectangle, count,
+         row_number() OVER (PARTITION BY month ORDER BY count DESC, rectangle) AS rank
+  FROM (SELECT strftime(ts, '%Y-%m') AS month, rectangle, count(*)::BIGINT AS count
+        FROM ({PAIRS}) WHERE ts IS NOT NULL GROUP BY ALL)
+) WHERE rank <= 10
+"""
+
+TOP_ZONES_SQL = f"""
+SELECT rank::INT AS rank, rectangle, count FROM (
+  SELECT rectangle, count, row_number() OVER (ORDER BY count DESC, rectangle) AS rank
+  FROM (SELECT rectangle, count(*)::BIGINT AS count FROM ({PAIRS}) GROUP BY rectangle)
+) WHERE rank <= 10 ORDER BY rank
+"""
+
+_DROPOFF_PAIRS = f"""
+SELECT z.rectangle
+FROM (SELECT * FROM ({decoded_trips('dropoff_point', 'dropoff_time')}) WHERE lon IS NOT NULL) p
+JOIN ({UPRIGHT_ZONES}) z
+  ON p.lon BETWEEN z.min_lon AND z.max_lon AND p.lat BETWEEN z.min_lat AND z.max_lat
+"""
+
+HOT_ZONES_DROPOFF_SQL = f"""
+SELECT rectangle, count(*)::BIGINT AS count FROM ({_DROPOFF_PAIRS})
+GROUP BY rectangle ORDER BY rectangle
+"""
+
+HOT_ZONES_DISTINCT_ZONES_SQL = f"""
+SELECT z.rectangle, count(*)::BIGINT AS count
+FROM (SELECT * FROM ({decoded_trips()}) WHERE lon IS NOT NULL) p
+JOIN (SELECT DISTINCT rectangle, min_lon, min_lat, max_lon, max_lat FROM ({UPRIGHT_ZONES})) z
+  ON p.lon BETWEEN z.min_lon AND z.max_lon AND p.lat BETWEEN z.min_lat AND z.max_lat
+GROUP BY z.rectangle ORDER BY z.rectangle
+"""
+
+HOT_ZONES_BY_ZONE_FILE_SQL = f"""
+SELECT zone_file, rectangle, count(*)::BIGINT AS count
+FROM ({PAIRS}) GROUP BY zone_file, rectangle ORDER BY zone_file, rectangle
+"""
+
+EMPTY_ZONES_SQL = f"""
+SELECT z.rectangle, count(*)::BIGINT AS listed
+FROM ({UPRIGHT_ZONES}) z
+WHERE NOT EXISTS (SELECT 1 FROM ({PAIRS}) p WHERE p.rectangle = z.rectangle)
+GROUP BY z.rectangle
+"""
+
+ZONE_COVERAGE_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS valid_points,
+       count(*) FILTER (WHERE covered)::BIGINT AS in_any_zone,
+       count(*) FILTER (WHERE NOT covered)::BIGINT AS in_no_zone
+FROM (
+  SELECT EXISTS (SELECT 1 FROM ({UPRIGHT_ZONES}) z
+                 WHERE p.lon BETWEEN z.min_lon AND z.max_lon
+                   AND p.lat BETWEEN z.min_lat AND z.max_lat) AS covered
+  FROM (SELECT * FROM ({decoded_trips()}) WHERE lon IS NOT NULL) p
+)
+"""
+
+HOT_ZONES_BY_DAY_SQL = f"""
+SELECT rectangle, CAST(ts AS DATE) AS pickup_date, count(*)::BIGINT AS count
+FROM ({PAIRS}) WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+ZONE_HOUR_PROFILE_SQL = f"""
+SELECT rectangle, hour(ts)::INT AS hour, count(*)::BIGINT AS count
+FROM ({PAIRS}) WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+ZONE_EDGE_MATCHES_SQL = f"""
+SELECT rectangle, on_edge, count FROM (
+  SELECT rectangle,
+         count(*) FILTER (WHERE lon = min_lon OR lon = max_lon
+                                OR lat = min_lat OR lat = max_lat)::BIGINT AS on_edge,
+         count(*)::BIGINT AS count
+  FROM ({PAIRS}) GROUP BY rectangle
+) WHERE on_edge > 0
+"""
+
+ZONE_POINT_PAIRS_SQL = f"""
+SELECT zone_file, line_no, rectangle, src_file, src_line, lon, lat FROM ({PAIRS})
+"""
+
+POINTS_IN_RECTANGLE_SQL = f"""
+SELECT src_file, src_line, pickup_point, lon, lat
+FROM ({decoded_trips()})
+WHERE lon BETWEEN -74.0::DOUBLE AND -73.97::DOUBLE AND lat BETWEEN 40.74::DOUBLE AND 40.77::DOUBLE
+"""
+
+HOT_ZONES_DEDUP_RIDES_SQL = f"""
+WITH rides AS (
+  SELECT DISTINCT vendor, pickup_time, dropoff_time, passengers, distance, pickup_point,
+         dropoff_point, payment, fare, tip, total FROM trips
+), pts AS (
+  SELECT * FROM ({decoded_trips(source='rides')}) WHERE lon IS NOT NULL
+)
+SELECT z.rectangle, count(*)::BIGINT AS count
+FROM pts p JOIN ({UPRIGHT_ZONES}) z
+  ON p.lon BETWEEN z.min_lon AND z.max_lon AND p.lat BETWEEN z.min_lat AND z.max_lat
+GROUP BY z.rectangle ORDER BY z.rectangle
+"""
