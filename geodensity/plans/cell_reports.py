@@ -212,29 +212,33 @@ def cell_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _counts(spark, tables_dir).groupBy("count").agg(F.count(F.lit(1)).alias("cells"))
 
 
-def approx_occupied_cells(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of occupied cells, overall and inside the default grid.
+def _distinct_estimate(*cols: str, when=None, lg_k: int = 16):
+    """A DataSketches HLL estimate of the distinct values of ``cols``.
 
-    HyperLogLog++ sketches (``approx_count_distinct``) are built on every
-    partition and merged, so no cell set is ever materialised.  With a relative
-    standard deviation of 1% the estimate stays within 5% of the truth; below a
-    few thousand distinct values the sketch's sparse form counts exactly.
+    Sketches are built on every partition and merged, so no set of values is
+    ever gathered.  With ``lg_k = 16`` a sketch stays in its exact coupon mode
+    up to several thousand values (so small counts come out exact) and beyond
+    that has a relative standard error of about 0.4%.
     """
+    h = F.xxhash64(*cols)
+    if when is not None:
+        h = F.when(when, h)
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(h, lg_k)), F.lit(0)).cast("bigint")
+
+
+def approx_occupied_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of occupied cells, overall and inside the default grid."""
     pts = _cells(_usable(spark, tables_dir))
-    inside = cell_ops.in_extent_col(DEFAULT_GRID)
-    cell = F.struct(*CELL)
     return pts.agg(
-        F.approx_count_distinct(cell, rsd).cast("bigint").alias("occupied_cells"),
-        F.approx_count_distinct(F.when(inside, cell), rsd).cast("bigint").alias("occupied_in_grid"),
+        _distinct_estimate(*CELL).alias("occupied_cells"),
+        _distinct_estimate(*CELL, when=cell_ops.in_extent_col(DEFAULT_GRID)).alias("occupied_in_grid"),
     )
 
 
-def approx_daily_occupied_cells(spark: SparkSession, tables_dir: str,
-                                rsd: float = 0.01) -> DataFrame:
+def approx_daily_occupied_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct spatial cells with pickups, per pickup date."""
     pts = _cells(_usable(spark, tables_dir)).withColumn("pickup_date", F.to_date("pickup_ts"))
-    return pts.groupBy("pickup_date").agg(
-        F.approx_count_distinct(F.struct("x", "y"), rsd).cast("bigint").alias("cells"))
+    return pts.groupBy("pickup_date").agg(_distinct_estimate("x", "y").alias("cells"))
 
 
 def sampled_hot_cells(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
