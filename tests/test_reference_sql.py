@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same
 from geodensity.plans import (
-    cell_reports, cell_sql, ingest_reports, ingest_sql, zone_reports, zone_sql,
+    cell_reports, cell_sql, ingest_reports, ingest_sql, upsert_sql, upserts, zone_reports, zone_sql,
 )
 
 # (job, reference SQL, whether row order is part of the result)
@@ -61,6 +61,8 @@ CASES = {
     "hot_cells_per_grid": (cell_reports.hot_cells_per_grid, cell_sql.HOT_CELLS_PER_GRID_SQL, False),
     "pickups_outside_grid": (cell_reports.pickups_outside_grid, cell_sql.PICKUPS_OUTSIDE_GRID_SQL, False),
     "cell_count_histogram": (cell_reports.cell_count_histogram, cell_sql.CELL_COUNT_HISTOGRAM_SQL, False),
+    "cell_counts_upsert": (upserts.cell_counts_upsert, upsert_sql.CELL_COUNTS_UPSERT_SQL, False),
+    "zone_counts_upsert": (upserts.zone_counts_upsert, upsert_sql.ZONE_COUNTS_UPSERT_SQL, False),
 }
 
 SCALES = os.environ.get("TEST_SCALES", "sf0.01").split(",")
