@@ -63,24 +63,35 @@ def trip_table(trips: DataFrame) -> DataFrame:
     )
 
 
-def trip_quarantine(trips: DataFrame) -> DataFrame:
-    """Every delivered line whose point or time cannot be read, with the reason.
+def quarantine_select(decoded: DataFrame) -> DataFrame:
+    """The quarantine columns of decoded rows with a bad point or time.
 
-    Columns ``src_file, src_line, reason, pickup_time, pickup_point``; the raw
-    texts are unchanged.  Reasons: ``bad_point``, ``bad_time``,
-    ``bad_point_and_time``.
+    ``src_file, src_line, reason, pickup_time, pickup_point`` (plus ``arrival``
+    when present); reasons are ``bad_point``, ``bad_time`` and
+    ``bad_point_and_time``, and the raw texts are unchanged.
     """
-    d = with_pickup(trips)
     reason = (
         F.when(~F.col("point_ok") & ~F.col("time_ok"), F.lit("bad_point_and_time"))
         .when(~F.col("point_ok"), F.lit("bad_point"))
         .when(~F.col("time_ok"), F.lit("bad_time"))
     )
-    return (
-        d.where(~F.col("point_ok") | ~F.col("time_ok"))
-        .select(*LINE_KEY, reason.alias("reason"), "pickup_time", "pickup_point")
-        .dropDuplicates(LINE_KEY)
-    )
+    extra = ["arrival"] if "arrival" in decoded.columns else []
+    return decoded.select(*LINE_KEY, reason.alias("reason"), "pickup_time", "pickup_point", *extra)
+
+
+def trip_quarantine_rows(trips: DataFrame) -> DataFrame:
+    """Every row (copies included) whose point or time cannot be read."""
+    d = with_pickup(trips)
+    return quarantine_select(d.where(~F.col("point_ok") | ~F.col("time_ok")))
+
+
+def trip_quarantine(trips: DataFrame) -> DataFrame:
+    """Every delivered line whose point or time cannot be read, with the reason.
+
+    Columns ``src_file, src_line, reason, pickup_time, pickup_point``; one row
+    per delivered line.
+    """
+    return trip_quarantine_rows(trips).dropDuplicates(LINE_KEY)
 
 
 def with_rectangle(zones: DataFrame) -> DataFrame:

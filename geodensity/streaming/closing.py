@@ -1,0 +1,59 @@
+"""Counting per group until the group closes, on the arrival-time watermark.
+
+Spark's windowed aggregation closes a window when the watermark of its own
+event time passes it.  Here the window (a pickup day or hour) and the clock
+that closes it (arrival time) are different columns, and a few rows carry
+pickup times years ahead, which would drag an event-time watermark forward
+and drop everything after them.  So each group keeps its count in state and
+sets an event-time timeout at its closing time; the watermark runs on arrival
+time, and when it passes the closing time the group emits its count once and
+frees its state.
+
+The test that decides whether a row counts must be written on the arrival
+column itself: Spark pushes filters that do not mention the event-time column
+below the watermark, and a row removed there no longer advances it.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+
+def _counter(keys: list[str]):
+    def step(key, batches, state):
+        if state.hasTimedOut:
+            (count,) = state.get
+            state.remove()
+            yield pd.DataFrame({**{k: [v] for k, v in zip(keys, key)}, "count": [count]})
+            return
+        total = state.get[0] if state.exists else 0
+        close = None
+        for pdf in batches:
+            total += int(pdf["w"].sum())
+            close = int(pdf["close_ms"].max())
+        state.update((total,))
+        state.setTimeoutTimestamp(close)
+    return step
+
+
+def count_until_close(rows: DataFrame, keys: list[str], close_ms: str, key_schema: str,
+                      weight: str | None = None) -> DataFrame:
+    """Per group of ``keys``: the summed ``weight`` (1 per row if None), emitted once it closes.
+
+    ``rows`` must carry the watermarked arrival-time column ``arrival`` and
+    ``close_ms``, the group's closing time in epoch milliseconds (the same for
+    every row of a group).  Output mode is append: ``keys..., count``.
+    """
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    cols = [*keys, "arrival", w.alias("w"), F.col(close_ms).alias("close_ms")]
+    return rows.select(*cols).groupBy(*keys) \
+        .applyInPandasWithState(
+            _counter(keys),
+            outputStructType=f"{key_schema}, count BIGINT",
+            stateStructType="count BIGINT",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
