@@ -126,7 +126,9 @@ def _target_sums(counts: DataFrame, g: GridCols, keys) -> DataFrame:
     Every occupied cell inside the extent sends its count to the 27 cells
     around it; a cell outside the extent only announces itself, because it
     never counts towards anyone's ``L``.  One shuffle of at most 27 rows per
-    occupied cell; the dense grid is never built.
+    occupied cell; the dense grid is never built.  Targets are BIGINT, so a
+    target one step past the INT range is a distinct empty cell, never a
+    wrapped-around one.
     """
     src_in = in_extent(F.col("x"), F.col("y"), F.col("z"), g)
     e = counts.select(
@@ -141,9 +143,6 @@ def _target_sums(counts: DataFrame, g: GridCols, keys) -> DataFrame:
         *keys, tx.alias("_tx"), ty.alias("_ty"), tz.alias("_tz"),
         F.when(F.col("_in"), F.col("count")).otherwise(F.lit(0)).cast("bigint").alias("_contrib"),
         F.when(is_self, F.col("count")).alias("_own"),
-    ).where(
-        F.col("_tx").between(_INT_MIN, _INT_MAX) & F.col("_ty").between(_INT_MIN, _INT_MAX)
-        & F.col("_tz").between(_INT_MIN, _INT_MAX)
     )
     sums = e.groupBy(*keys, "_tx", "_ty", "_tz").agg(
         F.sum("_contrib").alias("neighbor_sum"), F.max("_own").alias("count"))

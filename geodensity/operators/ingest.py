@@ -15,6 +15,7 @@ from geodensity.functions.parse import add_point, add_rectangle, add_time
 from geodensity.sources.tables import TRIP_FIELDS
 
 LINE_KEY = ["src_file", "src_line"]
+DECODED = ["lon", "lat", "point_ok", "pickup_ts", "time_ok"]
 ZONE_BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
 
 
@@ -25,7 +26,23 @@ def with_pickup(trips: DataFrame, point_col: str = "pickup_point",
     ``point_col`` and ``time_col`` choose the fields, so the same decoder serves
     drop-offs.  Invalid values decode to null with the flag false.
     """
-    return add_time(add_point(trips, point_col), time_col)
+    decoded = add_time(add_point(trips, point_col), time_col)
+    return pin_columns(decoded, DECODED)
+
+
+def pin_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``df`` with ``cols`` computed once, below every later filter.
+
+    Decoding a point or time takes regular expressions.  Spark infers
+    not-null filters from later joins and comparisons and pushes them towards
+    the scan, rewriting them in terms of the expressions that define a column,
+    so each pushed filter would run the regular expressions again.  Passing the
+    columns through a one-element ``explode`` stops that: filters on a
+    generator's output stay above it, and the decode runs once per row.
+    """
+    rest = [c for c in df.columns if c not in cols]
+    packed = F.explode(F.array(F.struct(*cols))).alias("_pinned")
+    return df.select(*rest, packed).select(*rest, *(F.col("_pinned." + c).alias(c) for c in cols))
 
 
 def _enforce(df: DataFrame, ok: Column, on_error: str, what: str) -> DataFrame:

@@ -18,8 +18,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    Decoding trip text is CPU work.  A large table already scans as many
+    partitions as there are files and row groups, and is returned unchanged;
+    a table stored as a single row group would be decoded by one task, so it
+    is dealt round-robin over the cores first.  Column pruning and filters
+    still reach the scan below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "trips")
+    """The stored trips table, spread over the cores when it is small."""
+    return spread(read_table(spark, tables_dir, "trips"))
 
 
 def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
