@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geodensity.functions.lineage import cut
+
 # The counters a partition may hold before it reduces them, as a multiple of k.
 _SLACK = 8
 
@@ -68,9 +70,12 @@ def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> D
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
     k = math.ceil(1.0 / error)
-    schema = f"item STRING, count BIGINT, is_total BOOLEAN"
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _partition_summaries(column, k), schema)
+    schema = "item STRING, count BIGINT, is_total BOOLEAN"
+    # The input is read once: the partition summaries (at most k + 1 rows per
+    # partition) are written to the checkpoint folder, and the total and the
+    # merge below read that small table.
+    summaries = cut(df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _partition_summaries(column, k), schema))
     total = summaries.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("t")).scalar()
     merged = summaries.where(~F.col("is_total")).groupBy("item").agg(F.sum("count").alias("c"))
     # The (k+1)-th largest merged counter, 0 when there are at most k.

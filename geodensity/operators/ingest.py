@@ -65,6 +65,21 @@ def valid_points(trips: DataFrame, *, need_time: bool = False, on_error: str = "
     return _enforce(decoded, ok, on_error, "trip line")
 
 
+def usable_lines(trips: DataFrame, *, need_point: bool = True, need_time: bool = False) -> DataFrame:
+    """One decoded row per delivered line with a usable point and/or time.
+
+    Rows sharing a line key are identical copies, so filtering before the
+    de-duplication gives the same rows and shuffles only the usable ones.
+    """
+    d = with_pickup(trips)
+    ok = F.lit(True)
+    if need_point:
+        ok = ok & F.col("point_ok")
+    if need_time:
+        ok = ok & F.col("time_ok")
+    return d.where(ok).dropDuplicates(LINE_KEY)
+
+
 def trip_table(trips: DataFrame) -> DataFrame:
     """The typed trip table: one row per delivered line.
 
@@ -188,7 +203,7 @@ def late_arrivals(trips: DataFrame, max_delay_hours: float = 48.0) -> DataFrame:
     is ``'late'`` when positive and ``'early'`` when the line arrived before its
     own pickup time (a meter clock error).
     """
-    t = trip_table(trips).where("time_ok")
+    t = usable_lines(trips, need_point=False, need_time=True)
     delay = F.timestamp_diff("MICROSECOND", F.col("pickup_ts"), F.col("received_at")) / F.lit(3.6e9)
     return (
         t.withColumn("delay_hours", delay.cast("double"))

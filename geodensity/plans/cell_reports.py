@@ -42,7 +42,7 @@ def _top(points: DataFrame, grid: Grid = DEFAULT_GRID, k: int = 50,
 
 def pickup_day_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day of month and day of year of every delivered line with a valid time."""
-    t = ingest.trip_table(tables.trips(spark, tables_dir)).where("time_ok")
+    t = ingest.usable_lines(tables.trips(spark, tables_dir), need_point=False, need_time=True)
     return t.select(
         "src_file", "src_line",
         F.dayofmonth("pickup_ts").cast("int").alias("day_of_month"),
@@ -52,7 +52,7 @@ def pickup_day_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default-grid cell of every delivered line with a usable point and time."""
-    t = ingest.trip_table(tables.trips(spark, tables_dir)).where("point_ok AND time_ok")
+    t = ingest.usable_lines(tables.trips(spark, tables_dir), need_time=True)
     return _cells(t).select("src_file", "src_line", *CELL)
 
 

@@ -65,7 +65,7 @@ CASES = {
     "zone_counts_upsert": (upserts.zone_counts_upsert, upsert_sql.ZONE_COUNTS_UPSERT_SQL, False),
 }
 
-SCALES = os.environ.get("TEST_SCALES", "sf0.01").split(",")
+SCALES = os.environ.get("TEST_SCALES", "sf0.01,odd").split(",")
 
 
 @pytest.mark.parametrize("scale", SCALES)
