@@ -20,14 +20,18 @@ ZONE_BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
 
 
 def with_pickup(trips: DataFrame, point_col: str = "pickup_point",
-                time_col: str = "pickup_time") -> DataFrame:
-    """Add ``pickup_ts, lon, lat, point_ok, time_ok`` decoded from the raw text.
+                time_col: str = "pickup_time", with_time: bool = True) -> DataFrame:
+    """Add ``lon, lat, point_ok`` and ``pickup_ts, time_ok`` decoded from the raw text.
 
     ``point_col`` and ``time_col`` choose the fields, so the same decoder serves
-    drop-offs.  Invalid values decode to null with the flag false.
+    drop-offs.  Invalid values decode to null with the flag false.  With
+    ``with_time=False`` the time is not decoded at all (the pinned decode
+    below would otherwise keep it alive even when nothing reads it).
     """
-    decoded = add_time(add_point(trips, point_col), time_col)
-    return pin_columns(decoded, DECODED)
+    decoded = add_point(trips, point_col)
+    if not with_time:
+        return pin_columns(decoded, ["lon", "lat", "point_ok"])
+    return pin_columns(add_time(decoded, time_col), DECODED)
 
 
 def pin_columns(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -60,7 +64,7 @@ def valid_points(trips: DataFrame, *, need_time: bool = False, on_error: str = "
     ``on_error='drop'`` skips unreadable rows; ``'fail'`` fails the job on the
     first one.
     """
-    decoded = with_pickup(trips, point_col, time_col)
+    decoded = with_pickup(trips, point_col, time_col, with_time=need_time)
     ok = F.col("point_ok") & F.col("time_ok") if need_time else F.col("point_ok")
     return _enforce(decoded, ok, on_error, "trip line")
 
@@ -71,7 +75,7 @@ def usable_lines(trips: DataFrame, *, need_point: bool = True, need_time: bool =
     Rows sharing a line key are identical copies, so filtering before the
     de-duplication gives the same rows and shuffles only the usable ones.
     """
-    d = with_pickup(trips)
+    d = with_pickup(trips, with_time=need_time)
     ok = F.lit(True)
     if need_point:
         ok = ok & F.col("point_ok")

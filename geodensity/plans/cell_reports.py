@@ -254,6 +254,12 @@ def sampled_hot_cells(spark: SparkSession, tables_dir: str, fraction: float = 0.
     return _top(ingest.valid_points(sample, need_time=True), k=k, with_count=True)
 
 
+def _hot_regions(spark: SparkSession, tables_dir: str, threshold: float) -> DataFrame:
+    scores = gi_star_scores(spark, tables_dir)
+    hot = cell_ops.filter_in_extent(scores, DEFAULT_GRID).where(F.col("g_score") >= threshold)
+    return clusters.cell_regions(hot.select(*CELL, "count", "g_score"), DEFAULT_GRID)
+
+
 def hot_cell_clusters(spark: SparkSession, tables_dir: str, threshold: float = 1.96) -> DataFrame:
     """Hot cells of the default grid grouped into touching regions.
 
@@ -261,6 +267,22 @@ def hot_cell_clusters(spark: SparkSession, tables_dir: str, threshold: float = 1
     two are linked when they are at most 1 apart on every axis.  Each row
     carries the smallest cell of its region (by x, y, z) and the region's size.
     """
-    scores = gi_star_scores(spark, tables_dir)
-    hot = cell_ops.filter_in_extent(scores, DEFAULT_GRID).where(F.col("g_score") >= threshold)
-    return clusters.cell_regions(hot.select(*CELL, "g_score"), DEFAULT_GRID)
+    return _hot_regions(spark, tables_dir, threshold).select(
+        *CELL, "g_score", "region_x", "region_y", "region_z", "region_size")
+
+
+def hot_cell_region_summary(spark: SparkSession, tables_dir: str, threshold: float = 1.96) -> DataFrame:
+    """One row per connected hot region, to rank hot spots rather than single cells.
+
+    ``region_x, region_y, region_z`` label the region (its smallest cell);
+    ``cells`` and ``pickups`` are its hot cells and their pickups; ``peak_score``
+    is its highest Gi*; ``first_day`` and ``last_day`` span its ``z`` values.
+    """
+    regions = _hot_regions(spark, tables_dir, threshold)
+    return regions.groupBy("region_x", "region_y", "region_z").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.sum("count").cast("bigint").alias("pickups"),
+        F.max("g_score").alias("peak_score"),
+        F.min("z").alias("first_day"),
+        F.max("z").alias("last_day"),
+    )

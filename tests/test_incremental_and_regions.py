@@ -78,3 +78,19 @@ def test_regions_match_union_find(spark):
     got = {(r.x, r.y, r.z): ((r.region_x, r.region_y, r.region_z), r.region_size)
            for r in clusters.cell_regions(df, grid).collect()}
     assert got == _union_find(cells)
+
+
+def test_hot_cell_clusters_match_union_find(spark, data_root):
+    from geodensity.functions.grid import DEFAULT_GRID
+    from geodensity.operators import cells as cell_ops
+    from geodensity.plans import cell_reports
+
+    tables_dir = os.path.join(data_root, "sf0.01")
+    scores = cell_ops.filter_in_extent(cell_reports.gi_star_scores(spark, tables_dir), DEFAULT_GRID)
+    hot = sorted((r.x, r.y, r.z) for r in scores.where("g_score >= 1.96").collect())
+    got = {(r.x, r.y, r.z): ((r.region_x, r.region_y, r.region_z), r.region_size)
+           for r in cell_reports.hot_cell_clusters(spark, tables_dir).collect()}
+    assert got == _union_find(hot)
+    summary = cell_reports.hot_cell_region_summary(spark, tables_dir).collect()
+    assert sum(r.cells for r in summary) == len(hot)
+    assert {(r.region_x, r.region_y, r.region_z) for r in summary} == {v[0] for v in got.values()}
