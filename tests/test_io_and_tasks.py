@@ -76,3 +76,24 @@ def test_csv_sink_keeps_sort_order_across_parts(spark, tmp_dir):
     parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
     keys = [line.split(",")[0] for f in parts for line in open(os.path.join(out, f)).read().splitlines()]
     assert keys == sorted(str(i) for i in range(1000))
+
+
+def test_landing_twice_adds_no_rows(spark, tmp_dir):
+    from geodensity.plans import landing
+
+    src = os.path.join(tmp_dir, "incoming")
+    _write_lines(spark, TRIP_LINES + TRIP_LINES[:1] + ["XXX;junk;;;;(a,b);;;;;"], src)
+    out = {k: os.path.join(tmp_dir, k) for k in ("raw", "typed", "quarantine")}
+    for _ in range(2):
+        landing.land_trip_files(spark, src, out["raw"], out["typed"], out["quarantine"])
+        assert spark.read.parquet(out["raw"]).count() == 5
+        typed = spark.read.parquet(out["typed"])
+        assert typed.count() == 5 and typed.where("point_ok AND time_ok").count() == 4
+        q = spark.read.parquet(out["quarantine"]).collect()
+        assert [(r.src_line, r.reason) for r in q] == [(5, "bad_point_and_time")]
+    zsrc = os.path.join(tmp_dir, "zones_in")
+    _write_lines(spark, ZONE_LINES + ["3,3,1,1"], zsrc)
+    for _ in range(2):
+        landing.land_zone_files(spark, zsrc, out["typed"] + "_z", out["quarantine"] + "_z")
+        assert spark.read.parquet(out["typed"] + "_z").count() == 4
+        assert [r.reason for r in spark.read.parquet(out["quarantine"] + "_z").collect()] == ["inverted"]
