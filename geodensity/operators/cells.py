@@ -29,7 +29,6 @@ from geodensity.functions.grid import (
 )
 
 CELL = ["x", "y", "z"]
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
 def _grid_cols(grid: Grid | GridCols) -> GridCols:
