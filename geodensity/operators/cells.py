@@ -289,3 +289,14 @@ def top_cells(scores: DataFrame, k: int = 50, keys: list[str] | tuple[str, ...]
         return out
     w = Window.partitionBy(*keys).orderBy(*order)
     return scores.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
+def hot_cells(points: DataFrame, grid: Grid, k: int = 50, with_score: bool = False) -> DataFrame:
+    """The ``k`` hottest cells of ``points`` (``lon, lat, pickup_ts``) on ``grid``.
+
+    One lazy plan: cells, counts per cell, Gi* and top-k.  Returns ``x, y, z``
+    in rank order, with ``g_score`` when ``with_score``.
+    """
+    counts = count_by_cell(assign_cells(points, grid))
+    top = top_cells(gi_star(counts, grid), k)
+    return top.select(*CELL, "g_score") if with_score else top.select(*CELL)

@@ -44,6 +44,17 @@ def zone_counts(points: DataFrame, zones: DataFrame, *,
         F.sum(F.col("weight") * F.col("listed")).alias("count"))
 
 
+def filter_in_rectangle(points: DataFrame, bounds: tuple[float, float, float, float],
+                        lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Points inside one closed rectangle ``(minLon, minLat, maxLon, maxLat)``.
+
+    Edges count; corners are not reordered, so an inverted rectangle keeps
+    nothing.  On stored typed columns the range reaches the Parquet scan.
+    """
+    x0, y0, x1, y1 = (float(b) for b in bounds)
+    return points.where(F.col(lon).between(x0, x1) & F.col(lat).between(y0, y1))
+
+
 def hot_zones(points: DataFrame, zones: DataFrame, **options) -> DataFrame:
     """Points per rectangle text, sorted by the text: ``rectangle, count``."""
     return zone_counts(points, zones, **options).orderBy("rectangle")

@@ -34,10 +34,10 @@ def _counts(spark: SparkSession, tables_dir: str, grid: Grid = DEFAULT_GRID) ->
 
 def _top(points: DataFrame, grid: Grid = DEFAULT_GRID, k: int = 50,
          with_count: bool = False) -> DataFrame:
+    if not with_count:
+        return cell_ops.hot_cells(points, grid, k, with_score=True)
     counts = cell_ops.count_by_cell(_cells(points, grid))
-    scores = cell_ops.gi_star(counts, grid)
-    cols = [*CELL, "count", "g_score"] if with_count else [*CELL, "g_score"]
-    return cell_ops.top_cells(scores, k).select(*cols)
+    return cell_ops.top_cells(cell_ops.gi_star(counts, grid), k).select(*CELL, "count", "g_score")
 
 
 def pickup_day_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:

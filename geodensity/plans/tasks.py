@@ -24,7 +24,7 @@ from geodensity.functions.lineage import checkpoint_dir
 from geodensity.operators import cells as cell_ops
 from geodensity.operators import ingest
 from geodensity.operators import zones as zone_ops
-from geodensity.sources import delivered
+from geodensity.sources import delivered, tables
 from geodensity.sources.sinks import write_csv
 
 TASK_ARITY = {"hotzoneanalysis": 2, "hotcellanalysis": 1}
@@ -37,7 +37,7 @@ class TaskError(ValueError):
 
 def _read_trips(spark: SparkSession, source: str) -> DataFrame:
     if source.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(source)
+        return tables.spread(spark.read.parquet(source))
     return delivered.read_trip_files(spark, source)
 
 
@@ -57,8 +57,7 @@ def hot_zone_task(spark: SparkSession, point_source: str, zone_source: str) -> D
 def hot_cell_task(spark: SparkSession, trip_source: str, k: int = 50) -> DataFrame:
     """The ``k`` cells with the highest Gi*, in rank order: ``x, y, z``."""
     points = ingest.valid_points(_read_trips(spark, trip_source), need_time=True)
-    counts = cell_ops.count_by_cell(cell_ops.assign_cells(points, DEFAULT_GRID))
-    return cell_ops.top_cells(cell_ops.gi_star(counts, DEFAULT_GRID), k).select("x", "y", "z")
+    return cell_ops.hot_cells(points, DEFAULT_GRID, k)
 
 
 def run_tasks(spark: SparkSession, output_prefix: str,

@@ -123,9 +123,8 @@ def points_in_rectangle(spark: SparkSession, tables_dir: str,
     Columns ``src_file, src_line, pickup_point, lon, lat``; repeats kept.  An
     inverted rectangle contains nothing.
     """
-    x0, y0, x1, y1 = (float(b) for b in bounds)
     pts = ingest.valid_points(tables.trips(spark, tables_dir))
-    return pts.where(F.col("lon").between(x0, x1) & F.col("lat").between(y0, y1)).select(
+    return zone_ops.filter_in_rectangle(pts, bounds).select(
         "src_file", "src_line", "pickup_point", "lon", "lat")
 
 
