@@ -187,11 +187,12 @@ def _with_moments(df: DataFrame, counts: DataFrame, grid: Grid | GridCols, keys)
     m = grid_moments(counts, g, keys)
     if not keys:
         packed = m.select(F.struct("mean", "stddev", "n_cells").alias("m")).scalar()
-        return df.withColumns({
-            "_mean": packed.getField("mean"),
-            "_S": packed.getField("stddev"),
-            "_n": packed.getField("n_cells"),
-        })
+        # One column holds the subquery, so it is planned and run once.
+        return df.withColumn("_m", packed).withColumns({
+            "_mean": F.col("_m.mean"),
+            "_S": F.col("_m.stddev"),
+            "_n": F.col("_m.n_cells"),
+        }).drop("_m")
     m = m.select(*keys, F.col("mean").alias("_mean"), F.col("stddev").alias("_S"),
                  F.col("n_cells").alias("_n"))
     return df.join(m, list(keys), "inner")
