@@ -74,3 +74,19 @@ def test_matches_reference_sql(spark, data_root, name, scale):
     job, sql, ordered = CASES[name]
     tables_dir = os.path.join(data_root, scale)
     assert_same(job(spark, tables_dir), tables_dir, sql, ordered)
+
+
+TIME_JOBS = ["hot_zones_by_day", "zone_hour_profile", "pickup_day_buckets", "late_arrivals",
+             "hot_cells_by_month", "daily_pickup_totals", "hot_cells_time_window"]
+
+
+@pytest.mark.parametrize("name", TIME_JOBS)
+def test_wall_clock_jobs_ignore_the_session_time_zone(spark, data_root, name):
+    job, sql, ordered = CASES[name]
+    tables_dir = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(job(spark, tables_dir), tables_dir, sql, ordered)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
