@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geodensity.functions.grid import DAY_OF_YEAR_GRID, DEFAULT_GRID, GRID_FIELDS, Grid, GridCols
+from geodensity.functions.grid import (
+    DAY_OF_YEAR_GRID, DEFAULT_GRID, GRID_FIELDS, Grid, GridCols, cell_index, day_bucket,
+)
 from geodensity.operators import cells as cell_ops
 from geodensity.operators import clusters, ingest
 from geodensity.sources import tables
@@ -159,29 +161,39 @@ def hot_cells_per_grid(spark: SparkSession, tables_dir: str, k: int = 50,
     """The ``k`` hottest cells of every grid in the ``grids`` table.
 
     The grids table is a small parameter table: it is read once (at most
-    ``max_grids`` rows, else the job refuses) and every pickup is placed in its
-    cell of each grid by one generator, so a single plan counts, scores and
-    ranks all grids with the grid id and parameters as grouping keys.
+    ``max_grids`` rows, else the job refuses).  Every pickup is placed in its
+    cell of each grid by one generator that carries only the grid id, cell
+    size and time unit, and is counted per ``(grid, cell)``.  The grid
+    extents then join the (much smaller) counts as a broadcast of at most
+    ``max_grids`` rows, and one plan scores and ranks all grids with the grid
+    as a grouping key.
     """
     rows = tables.grids(spark, tables_dir).limit(max_grids + 1).collect()
     if len(rows) > max_grids:
         raise ValueError(f"more than {max_grids} grids; split the grid table")
     if not rows:
         return spark.createDataFrame([], "grid_id BIGINT, rank INT, x INT, y INT, z INT, g_score DOUBLE")
-    specs = []
-    for r in rows:
-        g = Grid.from_row(r)
-        specs.append(F.struct(
-            F.lit(int(r["grid_id"])).cast("bigint").alias("grid_id"),
-            F.lit(g.day_unit).alias("g_day_unit"),
-            *(getattr(g.cols(), f).alias("g_" + f) for f in GRID_FIELDS),
-        ))
-    pts = _usable(spark, tables_dir).select("lon", "lat", "pickup_ts", F.inline(F.array(*specs)))
-    gc = GridCols.named("g_")
-    cells = cell_ops.assign_cells(pts, gc, day_unit=F.col("g_day_unit"))
+    grids = [(int(r["grid_id"]), Grid.from_row(r)) for r in rows]
+    specs = F.array(*[
+        F.struct(F.lit(gid).cast("bigint").alias("grid_id"), F.lit(float(g.step)).alias("_step"),
+                 F.lit(g.day_unit).alias("_unit"))
+        for gid, g in grids
+    ])
+    pts = _usable(spark, tables_dir).select("lon", "lat", "pickup_ts", F.inline(specs))
+    cells = pts.select(
+        "grid_id",
+        cell_index(F.col("lon"), F.col("_step"), "x").alias("x"),
+        cell_index(F.col("lat"), F.col("_step"), "y").alias("y"),
+        day_bucket(F.col("pickup_ts"), F.col("_unit")).cast("int").alias("z"),
+    )
+    counts = cell_ops.count_by_cell(cells, keys=["grid_id"])
+    params = spark.createDataFrame(
+        [(gid, *(getattr(g, f) for f in GRID_FIELDS[:-1]), g.n_cells) for gid, g in grids],
+        "grid_id BIGINT, " + ", ".join(
+            f"g_{f} {'DOUBLE' if f == 'step' else 'BIGINT' if f == 'n' else 'INT'}" for f in GRID_FIELDS))
+    counts = counts.join(F.broadcast(params), "grid_id")
     keys = ["grid_id", *("g_" + f for f in GRID_FIELDS)]
-    counts = cell_ops.count_by_cell(cells, keys=keys)
-    scores = cell_ops.gi_star(counts, gc, keys=keys)
+    scores = cell_ops.gi_star(counts, GridCols.named("g_"), keys=keys)
     return cell_ops.top_cells(scores, k, keys=["grid_id"]).select(
         "grid_id", "rank", *CELL, "g_score")
 
