@@ -199,3 +199,21 @@ def test_top_cells_ties_are_broken_by_position(spark):
                                     Row(x=1, y=0, z=2, g_score=1.0), Row(x=0, y=0, z=0, g_score=0.5)])
     got = [(r.x, r.y, r.z) for r in cells.top_cells(scores, k=2).collect()]
     assert got == [(1, 0, 2), (1, 5, 1)]
+
+
+def test_rectangle_filter_keeps_edges_and_rejects_inverted(spark):
+    pts = ingest.valid_points(_trips(spark, POINTS)).select("lon", "lat")
+    kept = sorted((r.lon, r.lat) for r in zones.filter_in_rectangle(pts, (0, 0, 2, 2)).collect())
+    assert kept == [(0.0, 0.0), (1.0, 1.0), (2.0, 2.0)]
+    assert zones.filter_in_rectangle(pts, (2, 2, 0, 0)).count() == 0
+    assert [(r.lon, r.lat) for r in zones.filter_in_rectangle(pts, (5, 5, 5, 5)).collect()] == [(5.0, 5.0)]
+
+
+def test_hot_cells_end_to_end_matches_its_steps(spark):
+    times = ["2009-01-15 10:00:00"] * 5 + ["2009-01-16 10:00:00"] * 3 + ["2009-01-01 00:00:00"] * 2
+    pts = ingest.valid_points(_trips(spark, ["(-73.985,40.755)"] * 5 + ["(-73.975,40.755)"] * 3
+                                     + ["(-74.495,40.505)"] * 2, times), need_time=True)
+    got = [(r.x, r.y, r.z) for r in cells.hot_cells(pts, DEFAULT_GRID, k=2).collect()]
+    counts = cells.count_by_cell(cells.assign_cells(pts, DEFAULT_GRID))
+    steps = [(r.x, r.y, r.z) for r in cells.top_cells(cells.gi_star(counts, DEFAULT_GRID), k=2).collect()]
+    assert got == steps == [(-7399, 4075, 15), (-7398, 4075, 16)]
