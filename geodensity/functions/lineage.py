@@ -8,6 +8,7 @@ to the shared folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +38,14 @@ def cut(df: DataFrame) -> DataFrame:
     """``df`` materialised to the checkpoint folder, with its lineage cut."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a Parquet table in the checkpoint folder and read back.
+
+    Unlike ``checkpoint``, which runs the last stage a second time to save it,
+    this computes every row once, so it suits results that are dear to compute.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

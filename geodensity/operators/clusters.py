@@ -6,7 +6,7 @@ alternating large-star / small-star rounds of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (SoCC 2014): each round is a group-by and a
 join over the edge list, the edge list shrinks to one star per component, and
 the number of rounds grows with the logarithm of the component size, not its
-diameter.  The edge list is checkpointed every round, so a lost executor costs
+diameter.  The edge list is stored every round, so a lost executor costs
 one round.
 """
 
@@ -18,37 +18,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geodensity.functions.grid import Grid
-from geodensity.functions.lineage import cut
+from geodensity.functions.lineage import cut, stored
 
 CELL = ["x", "y", "z"]
-MAX_ROUNDS = 200
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Undirected edges ``(a, b)`` as both directed pairs ``(u, v)``, without loops."""
-    e = edges.where(F.col("a") != F.col("b"))
-    return (
-        e.select(F.col("a").alias("u"), F.col("b").alias("v"))
-        .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        .distinct()
-    )
+def _downward(edges: DataFrame) -> DataFrame:
+    """Undirected edges ``(a, b)`` as distinct pairs with ``a > b``, without loops."""
+    return edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    around = links.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        links.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    least = around.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return around.where(F.col("v") > F.col("u")).join(least, "u").select(
+        F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+
 
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    return links.join(least, "a").where(F.col("b") != F.col("m")).select(
+        F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
+        least.select("a", F.col("m").alias("b"))).distinct()
 
-def _large_star(d: DataFrame) -> DataFrame:
-    """Link every larger neighbour of ``u`` to the smallest node around ``u``."""
-    m = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    out = d.join(m, "u").where(F.col("v") > F.col("u")).select(
-        F.col("v").alias("a"), F.col("m").alias("b"))
-    return _both_ways(out)
 
+def _digest(links: DataFrame) -> tuple:
+    """A fingerprint of the set of links, the same in whatever order they are read."""
+    h = F.xxhash64("a", "b")
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h % F.lit(2**31))).first())
 
-def _small_star(d: DataFrame) -> DataFrame:
-    """Link ``u`` and its smaller neighbours to the smallest of them."""
-    lower = d.where(F.col("v") < F.col("u"))
-    m = lower.groupBy("u").agg(F.min("v").alias("m"))
-    out = lower.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
-        m.select(F.col("u").alias("a"), F.col("m").alias("b")))
-    return _both_ways(out)
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``id, label`` of every node with an edge: the smallest node of its component.
+
+    ``edges`` has BIGINT columns ``a, b`` (undirected, any order, repeats and
+    loops allowed; a node with loops only is left out).  Rounds go on until the
+    links no longer change.
+    """
+    links = stored(_downward(edges))
+    before, now = None, _digest(links)
+    while now != before:
+        links = stored(_small_star(_large_star(links)))
+        before, now = now, _digest(links)
+    # every component is now a star around its smallest node
+    return links.select(F.col("a").alias("id"), F.col("b").alias("label")).unionByName(
+        links.select(F.col("b").alias("id"), F.col("b").alias("label")).distinct())
 
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -57,17 +75,7 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a BIGINT column ``id``; ``edges`` has ``a, b`` (undirected,
     any order, repeats and loops allowed).  Returns ``id, label``.
     """
-    d = cut(_both_ways(edges))
-    for _ in range(MAX_ROUNDS):
-        nxt = cut(_small_star(_large_star(d)))
-        same = nxt.count() == d.count() and nxt.exceptAll(d).isEmpty()
-        d = nxt
-        if same:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    star = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label"))
-    return nodes.join(star.withColumnRenamed("u", "id"), "id", "left").select(
+    return nodes.join(component_labels(edges), "id", "left").select(
         "id", F.coalesce(F.col("label"), F.col("id")).alias("label"))
 
 
