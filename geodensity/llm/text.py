@@ -7,8 +7,9 @@ bytes on exactly these.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,26 @@ def slices(texts: pa.Array, chars: int = SLICE_CHARS) -> Iterator[tuple[int, lis
         yield start, run
 
 
+class Memo(dict):
+    """What ``of`` gives for each key, remembered for up to ``limit`` keys or so.
+
+    Word frequencies are steep, so most look-ups are hits.  ``trim`` is called
+    between runs of texts and empties a memo that has outgrown its limit.
+    """
+
+    def __init__(self, of: Callable, limit: int = 500_000) -> None:
+        super().__init__()
+        self.of, self.limit = of, limit
+
+    def __missing__(self, key: object) -> object:
+        value = self[key] = self.of(key)
+        return value
+
+    def trim(self) -> None:
+        if len(self) > self.limit:
+            self.clear()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit numbers in which every bit depends on all."""
     values = (values ^ (values >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -58,13 +79,18 @@ def _powers(base: np.uint64, bits: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+LOWER = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
+BARE = bytes.maketrans((ascii_uppercase + punctuation).encode(), (ascii_lowercase + " " * len(punctuation)).encode())
+"""Like LOWER, and ASCII punctuation separates words as spaces do."""
+
+
+def word_hashes(texts: list[str], table: bytes = LOWER) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, counts)``: 64-bit hashes of all words in order, and each text's number of words.
 
-    A to Z count as a to z.  All words are hashed together: the hash of a word is
+    ``table`` translates the texts' bytes first.  All words are hashed together: the hash of a word is
     a polynomial in its bytes, read off running sums over the joined texts.
     """
-    encoded = [t.encode("utf-8", "surrogatepass").lower() for t in texts]
+    encoded = [t.encode("utf-8", "surrogatepass").translate(table) for t in texts]
     joined = np.frombuffer(b" ".join([*encoded, b""]), np.uint8)
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1
     if not len(joined):
