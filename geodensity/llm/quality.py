@@ -13,7 +13,7 @@ how it is written: capitals, symbols, tables, stuttering.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -144,32 +144,33 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, n_grades: int = 3,
     return model and (np.frombuffer(model["weights"], np.float32).astype(np.float64), np.array(model["thresholds"]))
 
 
-def expected_grades(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, least_top: float = 0.3) -> DataFrame:
-    """``doc_id, expected_grade, p_top, kept`` of every document.
+def expected_grades(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, least_top: float = 0.3,
+                    carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``carry`` of every document, with ``expected_grade, p_top, kept``.
 
     ``p_top`` is the probability of the top grade, and documents with at least
-    ``least_top`` are kept.  ``docs`` needs ``doc_id`` and ``text``; other columns are
-    ignored.  A null text is scored as an empty one.  Without any rated document the
-    grades are null and everything is kept.
+    ``least_top`` are kept.  ``docs`` needs ``doc_id`` and ``text``; columns that are not
+    carried are ignored.  A null text is scored as an empty one.  Without any rated
+    document the grades are null and everything is kept.
     """
     model = fit_grades(docs, ratings, n_grades)
-    kind = docs.schema["doc_id"].dataType.simpleString()
     if model is None:
-        return docs.select("doc_id", F.lit(None).cast("double").alias("expected_grade"),
+        return docs.select(*carry, F.lit(None).cast("double").alias("expected_grade"),
                            F.lit(None).cast("double").alias("p_top"), F.lit(True).alias("kept"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    rows = docs.select(*dict.fromkeys([*carry, "text"]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, thresholds = shared.value
         for batch in batches:
-            found = [scores(texts, weights) for _, texts in slices(batch.column(1))]
+            found = [scores(texts, weights) for _, texts in slices(batch.column("text"))]
             score = np.concatenate(found) if found else np.zeros(0)
             above = 1 - _sigmoid(thresholds[None, :] - score[:, None])  # probability of a grade above each threshold
-            yield pa.record_batch([batch.column(0), pa.array(above.sum(1)), pa.array(above[:, -1])],
-                                  names=["doc_id", "expected_grade", "p_top"])
+            yield pa.record_batch([*(batch.column(c) for c in carry), pa.array(above.sum(1)), pa.array(above[:, -1])],
+                                  names=[*carry, "expected_grade", "p_top"])
 
-    graded = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, expected_grade double, p_top double")
-    return graded.withColumn("kept", F.col("p_top") >= least_top)
+    schema = rows.select(*carry).schema.add("expected_grade", "double").add("p_top", "double")
+    return rows.mapInArrow(run, schema).withColumn("kept", F.col("p_top") >= least_top)
 
 
 def label_grades(labels: DataFrame) -> DataFrame:
