@@ -132,9 +132,12 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, n_grades: int = 3,
     rated = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("grade", pa.int32())]))
-        if len(table):
-            weights, thresholds = fit(table.column(0).to_pylist(), table.column(1).to_numpy().astype(np.int64), n_grades)
+        texts, grades = [], []
+        for batch in batches:
+            texts += batch.column(0).to_pylist()
+            grades += batch.column(1).to_pylist()
+        if texts:
+            weights, thresholds = fit(texts, np.array(grades, np.int64), n_grades)
             yield pa.record_batch([pa.array([weights.astype(np.float32).tobytes()]), pa.array([thresholds.tolist()])],
                                   names=["weights", "thresholds"])
 
