@@ -16,9 +16,9 @@ run such a range predicate as a nested loop, so the join is rewritten:
 
 ``floor(v / side)`` is monotonic, so a point on a bin edge is never lost; a
 point has one bin per level and a rectangle lives on one level, so every pair
-is produced exactly once.  The join is a shuffled hash or sort-merge join on the
-bin key, which adaptive execution turns into a broadcast join when the
-rectangle side turns out small and splits when one bin is hot.
+is produced exactly once.  A small file of rectangles can touch millions of bins, so
+their number is counted first: the rectangles are broadcast only if they touch few, and
+else both sides are shuffled on the bin key, where adaptive execution splits a hot bin.
 """
 
 from __future__ import annotations
@@ -62,18 +62,23 @@ def zone_level(bin_size: float, max_bins_per_axis: int):
     return F.when((level > MAX_LEVEL) | (far > F.lit(1e12)), F.lit(CATCH_ALL)).otherwise(level).cast("int")
 
 
-def explode_zones(zones: DataFrame, bin_size: float, max_bins_per_axis: int) -> DataFrame:
-    """One row per (rectangle row, bin it touches at its level)."""
+def _binned(zones: DataFrame, bin_size: float, max_bins_per_axis: int) -> DataFrame:
+    """Rectangles with their level and their first and last bin on both axes."""
     z = zones.withColumn("_lvl", zone_level(bin_size, max_bins_per_axis))
     side = _side(F.col("_lvl"), bin_size)
     top = F.col("_lvl") == CATCH_ALL
-    bx0 = F.when(top, F.lit(0)).otherwise(F.floor(F.col("min_lon") / side))
-    bx1 = F.when(top, F.lit(0)).otherwise(F.floor(F.col("max_lon") / side))
-    by0 = F.when(top, F.lit(0)).otherwise(F.floor(F.col("min_lat") / side))
-    by1 = F.when(top, F.lit(0)).otherwise(F.floor(F.col("max_lat") / side))
+    return z.withColumns({
+        name: F.when(top, F.lit(0)).otherwise(F.floor(F.col(bound) / side)).cast("bigint")
+        for name, bound in (("_bx0", "min_lon"), ("_bx1", "max_lon"), ("_by0", "min_lat"), ("_by1", "max_lat"))})
+
+
+def explode_zones(zones: DataFrame, bin_size: float, max_bins_per_axis: int) -> DataFrame:
+    """One row per (rectangle row, bin it touches at its level)."""
     return (
-        z.withColumn("_bx", F.explode(F.sequence(bx0.cast("bigint"), bx1.cast("bigint"))))
-        .withColumn("_by", F.explode(F.sequence(by0.cast("bigint"), by1.cast("bigint"))))
+        _binned(zones, bin_size, max_bins_per_axis)
+        .withColumn("_bx", F.explode(F.sequence("_bx0", "_bx1")))
+        .withColumn("_by", F.explode(F.sequence("_by0", "_by1")))
+        .drop("_bx0", "_bx1", "_by0", "_by1")
     )
 
 
@@ -96,14 +101,15 @@ def explode_points(points: DataFrame, levels: list[int], bin_size: float,
     )
 
 
-def zone_levels(zones: DataFrame, bin_size: float, max_bins_per_axis: int) -> list[int]:
-    """The bin levels the rectangles occupy.
+def zone_levels(zones: DataFrame, bin_size: float, max_bins_per_axis: int) -> dict[int, int]:
+    """The bin levels the rectangles occupy, and how many bins they touch on each.
 
-    A small action: at most ``MAX_LEVEL + 2`` distinct integers come back, so
-    points are only replicated to levels that hold a rectangle.
+    A small action: at most ``MAX_LEVEL + 2`` rows come back, so points are only
+    replicated to levels that hold a rectangle.
     """
-    rows = zones.select(zone_level(bin_size, max_bins_per_axis).alias("l")).distinct().collect()
-    return sorted(r["l"] for r in rows)
+    bins = (F.col("_bx1") - F.col("_bx0") + 1) * (F.col("_by1") - F.col("_by0") + 1)
+    rows = _binned(zones, bin_size, max_bins_per_axis).groupBy("_lvl").agg(F.sum(bins).alias("n")).collect()
+    return {r["_lvl"]: r["n"] for r in sorted(rows, key=lambda r: r["_lvl"])}
 
 
 def join_points_zones(points: DataFrame, zones: DataFrame, *, bin_size: float = 0.01,
@@ -119,28 +125,25 @@ def join_points_zones(points: DataFrame, zones: DataFrame, *, bin_size: float =
 
     ``strategy``:
 
-    * ``'auto'``: shuffle both sides on the bin key and let adaptive execution
-      pick the physical join from the sizes it measures at run time.
-    * ``'broadcast'``: count the exploded rectangle rows first and broadcast
-      them when there are at most ``broadcast_limit``; beyond that, fall back
-      to ``'auto'``.
-    * ``'shuffle'``: force a shuffled join whatever the sizes.
+    * ``'auto'`` or ``'broadcast'``: broadcast the rectangles if they touch at
+      most ``broadcast_limit`` bins in all, else shuffle.
+    * ``'shuffle'``: shuffle both sides on the bin key whatever the sizes.
     """
     if max_bins_per_axis < 3:
         raise ValueError("max_bins_per_axis must be at least 3")
     if not (bin_size > 0) or math.isinf(bin_size):
         raise ValueError("bin_size must be a positive number")
-    levels = zone_levels(zones, bin_size, max_bins_per_axis) or [0]
+    levels = zone_levels(zones, bin_size, max_bins_per_axis) or {0: 0}
     zb = explode_zones(zones, bin_size, max_bins_per_axis)
-    pb = explode_points(points, levels, bin_size, lon, lat)
+    pb = explode_points(points, list(levels), bin_size, lon, lat)
     if strategy not in ("auto", "broadcast", "shuffle"):
         raise ValueError("strategy must be 'auto', 'broadcast' or 'shuffle'")
     zb = zb.withColumnsRenamed({c: "_z" + c for c in LEVEL_COLS})
     cond = [F.col(c) == F.col("_z" + c) for c in LEVEL_COLS]
-    if strategy == "broadcast" and zb.count() <= broadcast_limit:
+    if strategy != "shuffle" and sum(levels.values()) <= broadcast_limit:
         zb = F.broadcast(zb)
-    elif strategy == "shuffle":
-        zb = zb.hint("shuffle_hash")
+    else:
+        zb = zb.hint("merge")
     joined = pb.join(zb, cond, "inner").where(contains(lon, lat))
     return joined.drop(*LEVEL_COLS, *("_z" + c for c in LEVEL_COLS))
 

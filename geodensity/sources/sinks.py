@@ -10,9 +10,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Text containing a comma is quoted, so rectangles come out quoted.  A sorted
     DataFrame is range-partitioned by Spark, and its part files are written in
-    partition order, so reading the parts by name keeps the sort order.
+    partition order, so reading the parts by name keeps the sort order.  Outer
+    spaces are part of a text and are kept.
     """
-    df.write.mode("overwrite").option("header", "false").csv(path)
+    df.write.mode("overwrite").options(
+        header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
