@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geodensity.functions.lineage import stored
 from geodensity.sources.tables import read_table
 
 LEVELS = ("suffix", "domain", "host")
@@ -78,7 +79,8 @@ def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
     """
     counts = outcomes.where("host is not null and good is not null").groupBy("host").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("good").cast("double")).alias("good"))
-    counts = counts.select("n", "good", *[c.alias(name) for name, c in _level_names(F.col("host")).items()])
+    # every level's prior takes a pass over these counts, so the pages are read and joined only once
+    counts = stored(counts.select("n", "good", *[c.alias(name) for name, c in _level_names(F.col("host")).items()]))
     total = counts.agg(F.sum("good"), F.sum("n")).first()
     share = (total[0] + 1) / (total[1] + 2) if total[1] else 0.5
     above, parent = None, None
@@ -86,6 +88,7 @@ def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
         keys = LEVELS[:LEVELS.index(level) + 1]
         groups = counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
         groups = groups.withColumn("mean", F.lit(share)) if above is None else groups.join(above, parent)
+        groups = stored(groups)
         weight = _prior_weight(groups, F.col("mean"))
         groups = groups.withColumn("weight", F.col("n") + weight).withColumn(
             "share", (F.col("good") + weight * F.col("mean")) / F.col("weight"))
