@@ -1,7 +1,8 @@
 """Running a list of hot-zone and hot-cell tasks from one submission.
 
 A task is ``("hotzoneanalysis", [point_source, zone_source])`` or
-``("hotcellanalysis", [trip_source])``; names match ignoring case.  Task ``i``
+``("hotcellanalysis", [trip_source])``, or ``"hotcellscores"`` with the same source to
+write the scores too; names match ignoring case.  Task ``i``
 (0-based) writes headerless comma CSV to ``output_prefix + str(i)``,
 overwriting it.  Tasks run in order and share nothing; an unknown name or a
 wrong number of sources stops the run at that task, after the earlier tasks'
@@ -27,7 +28,7 @@ from geodensity.operators import zones as zone_ops
 from geodensity.sources import delivered, tables
 from geodensity.sources.sinks import write_csv
 
-TASK_ARITY = {"hotzoneanalysis": 2, "hotcellanalysis": 1}
+TASK_ARITY = {"hotzoneanalysis": 2, "hotcellanalysis": 1, "hotcellscores": 1}
 RESULT_SCHEMA = "task_index INT, task STRING, output_path STRING, row_count BIGINT"
 
 
@@ -38,7 +39,7 @@ class TaskError(ValueError):
 def _read_trips(spark: SparkSession, source: str) -> DataFrame:
     if source.rstrip("/").endswith(".parquet"):
         return tables.spread(spark.read.parquet(source))
-    return delivered.read_trip_files(spark, source)
+    return delivered.read_trip_files(spark, source, numbered=False)
 
 
 def _read_zones(spark: SparkSession, source: str) -> DataFrame:
@@ -54,10 +55,10 @@ def hot_zone_task(spark: SparkSession, point_source: str, zone_source: str) -> D
     return zone_ops.hot_zones(points, zones)
 
 
-def hot_cell_task(spark: SparkSession, trip_source: str, k: int = 50) -> DataFrame:
-    """The ``k`` cells with the highest Gi*, in rank order: ``x, y, z``."""
+def hot_cell_task(spark: SparkSession, trip_source: str, k: int = 50, with_score: bool = False) -> DataFrame:
+    """The ``k`` cells with the highest Gi*, in rank order: ``x, y, z``, and ``g_score`` if asked for."""
     points = ingest.valid_points(_read_trips(spark, trip_source), need_time=True)
-    return cell_ops.hot_cells(points, DEFAULT_GRID, k)
+    return cell_ops.hot_cells(points, DEFAULT_GRID, k, with_score)
 
 
 def run_tasks(spark: SparkSession, output_prefix: str,
@@ -74,7 +75,10 @@ def run_tasks(spark: SparkSession, output_prefix: str,
             raise TaskError(f"task {i}: unknown task {name!r}")
         if len(sources) != TASK_ARITY[task]:
             raise TaskError(f"task {i}: {task} takes {TASK_ARITY[task]} sources, got {len(sources)}")
-        result = hot_zone_task(spark, *sources) if task == "hotzoneanalysis" else hot_cell_task(spark, *sources)
+        if task == "hotzoneanalysis":
+            result = hot_zone_task(spark, *sources)
+        else:
+            result = hot_cell_task(spark, *sources, with_score=task == "hotcellscores")
         out = f"{output_prefix}{i}"
         write_csv(result, out)
         written = spark.read.csv(out).count()

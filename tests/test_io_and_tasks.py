@@ -97,3 +97,44 @@ def test_landing_twice_adds_no_rows(spark, tmp_dir):
         landing.land_zone_files(spark, zsrc, out["typed"] + "_z", out["quarantine"] + "_z")
         assert spark.read.parquet(out["typed"] + "_z").count() == 4
         assert [r.reason for r in spark.read.parquet(out["quarantine"] + "_z").collect()] == ["inverted"]
+
+
+def test_a_file_read_by_several_tasks_keeps_its_line_numbers(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "large files")
+    for sub, count in (("a", 5000), ("b", 700)):
+        os.makedirs(os.path.join(folder, sub))
+        with open(os.path.join(folder, sub, "trips.csv"), "w") as f:
+            f.writelines(f"line {i}\n" for i in range(1, count + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(os.path.join(folder, "a")).rdd.getNumPartitions() > 5
+        rows = delivered.read_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert all(r.line == f"line {r.src_line}" for r in rows)
+    assert {f: sum(r.src_file == f for r in rows) for f in {r.src_file for r in rows}} == {
+        "a/trips.csv": 5000, "b/trips.csv": 700}
+
+
+def test_a_corrected_file_replaces_all_its_rows(spark, tmp_dir):
+    from geodensity.plans import landing
+
+    src = os.path.join(tmp_dir, "incoming")
+    out = [os.path.join(tmp_dir, k) for k in ("raw", "typed", "quarantine")]
+    os.makedirs(src)
+    bad = "XXX;junk;;;;(a,b);;;;;"
+    # the first delivery, one without the bad line, and an empty one
+    for lines, landed in (([*TRIP_LINES, bad], [4, 4, 1]), (TRIP_LINES, [3, 3, 0]), ([], [0, 0, 0])):
+        with open(os.path.join(src, "day.csv"), "w") as f:
+            f.writelines(line + "\n" for line in lines)
+        landing.land_trip_files(spark, src, *out, empty_files=[] if lines else ["day.csv"])
+        assert [landing.read_landed(spark, p).count() for p in out] == landed
+
+
+def test_scored_cells_are_written_in_rank_order(spark, tmp_dir):
+    trips_dir, prefix = os.path.join(tmp_dir, "t"), os.path.join(tmp_dir, "out")
+    _write_lines(spark, TRIP_LINES, trips_dir)
+    tasks.run_tasks(spark, prefix, [("hotcellscores", [trips_dir])])
+    rows = [tuple(r) for r in spark.read.schema("x INT, y INT, z INT, g DOUBLE").csv(prefix + "0").collect()]
+    assert len(rows) == 3 and rows == sorted(rows, key=lambda r: (-r[3], *r[:3]))
