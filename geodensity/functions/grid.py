@@ -57,16 +57,6 @@ class Grid:
             n=F.lit(self.n_cells).cast("bigint"),
         )
 
-    @classmethod
-    def from_row(cls, row) -> "Grid":
-        return cls(
-            step=float(row["step"]),
-            min_x=int(row["min_x"]), max_x=int(row["max_x"]),
-            min_y=int(row["min_y"]), max_y=int(row["max_y"]),
-            min_z=int(row["min_z"]), max_z=int(row["max_z"]),
-            day_unit=row["day_unit"],
-        )
-
 
 DEFAULT_GRID = Grid()
 DAY_OF_YEAR_GRID = Grid(max_z=366, day_unit="year")

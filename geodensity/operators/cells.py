@@ -177,7 +177,8 @@ def _score(L: Column, W: Column, mean: Column, S: Column, n: Column) -> Column:
     )
 
 
-def _with_moments(df: DataFrame, counts: DataFrame, grid: Grid | GridCols, keys) -> DataFrame:
+def _with_moments(df: DataFrame, counts: DataFrame, grid: Grid | GridCols, keys,
+                  few_keys: bool = False) -> DataFrame:
     """Attach ``_mean``, ``_S`` and ``_n`` to every row.
 
     Without keys the moments are one scalar subquery that Spark evaluates once;
@@ -195,18 +196,20 @@ def _with_moments(df: DataFrame, counts: DataFrame, grid: Grid | GridCols, keys)
         }).drop("_m")
     m = m.select(*keys, F.col("mean").alias("_mean"), F.col("stddev").alias("_S"),
                  F.col("n_cells").alias("_n"))
-    return df.join(m, list(keys), "inner")
+    return df.join(F.broadcast(m) if few_keys else m, list(keys), "inner")
 
 
 def gi_star(counts: DataFrame, grid: Grid | GridCols,
-            keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
+            keys: list[str] | tuple[str, ...] = (), few_keys: bool = False) -> DataFrame:
     """Gi* of every occupied cell: ``keys..., x, y, z, count, g_score``.
 
     ``counts`` is the output of :func:`count_by_cell`.  Repeating the whole input
-    leaves every score unchanged.
+    leaves every score unchanged.  ``few_keys`` tells that the keys can take few
+    values, as months do; each value's moments then go to all tasks, and the scores
+    are not shuffled by a key that would leave most tasks idle.
     """
     sums = neighborhood_sums(counts, grid, keys)
-    with_m = _with_moments(sums, counts, grid, keys)
+    with_m = _with_moments(sums, counts, grid, keys, few_keys)
     return with_m.select(
         *keys, *CELL, "count",
         _score(F.col("neighbor_sum"), F.col("weight"), F.col("_mean"), F.col("_S"), F.col("_n"))

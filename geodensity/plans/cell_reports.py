@@ -151,49 +151,38 @@ def hot_cells_by_month(spark: SparkSession, tables_dir: str, k: int = 50) -> Dat
     """
     pts = _usable(spark, tables_dir).withColumn("month", F.date_format("pickup_ts", "yyyy-MM"))
     counts = cell_ops.count_by_cell(_cells(pts), keys=["month"])
-    scores = cell_ops.gi_star(counts, DEFAULT_GRID, keys=["month"])
+    scores = cell_ops.gi_star(counts, DEFAULT_GRID, keys=["month"], few_keys=True)
     return cell_ops.top_cells(scores, k, keys=["month"]).select(
         "month", "rank", *CELL, "g_score")
 
 
-def hot_cells_per_grid(spark: SparkSession, tables_dir: str, k: int = 50,
-                       max_grids: int = 10_000) -> DataFrame:
+def hot_cells_per_grid(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """The ``k`` hottest cells of every grid in the ``grids`` table.
 
-    The grids table is a small parameter table: it is read once (at most
-    ``max_grids`` rows, else the job refuses).  Every pickup is placed in its
-    cell of each grid by one generator that carries only the grid id, cell
-    size and time unit, and is counted per ``(grid, cell)``.  The grid
-    extents then join the (much smaller) counts as a broadcast of at most
-    ``max_grids`` rows, and one plan scores and ranks all grids with the grid
-    as a grouping key.
+    Grids that share a cell size and a time unit share their counts: pickups are
+    counted once for each distinct pair of these, and the grids then join the
+    much smaller counts.  One plan scores and ranks all grids, with the grid as a
+    grouping key.  The job fails on a grid without a positive step, with inverted
+    bounds or with an unknown time unit.
     """
-    rows = tables.grids(spark, tables_dir).limit(max_grids + 1).collect()
-    if len(rows) > max_grids:
-        raise ValueError(f"more than {max_grids} grids; split the grid table")
-    if not rows:
-        return spark.createDataFrame([], "grid_id BIGINT, rank INT, x INT, y INT, z INT, g_score DOUBLE")
-    grids = [(int(r["grid_id"]), Grid.from_row(r)) for r in rows]
-    specs = F.array(*[
-        F.struct(F.lit(gid).cast("bigint").alias("grid_id"), F.lit(float(g.step)).alias("_step"),
-                 F.lit(g.day_unit).alias("_unit"))
-        for gid, g in grids
-    ])
-    pts = _usable(spark, tables_dir).select("lon", "lat", "pickup_ts", F.inline(specs))
+    grids = tables.grids(spark, tables_dir)
+    width = [F.col(f"max_{a}").cast("bigint") - F.col(f"min_{a}") + 1 for a in CELL]
+    sound = (F.col("step") > 0) & F.col("day_unit").isin("month", "year") & (F.least(*width) > 0)
+    params = grids.select(
+        "grid_id", F.when(sound, F.col("day_unit")).otherwise(F.raise_error(F.lit("unusable grid"))).alias("unit"),
+        *(F.col(f).alias(f"g_{f}") for f in GRID_FIELDS[:-1]), (width[0] * width[1] * width[2]).alias("g_n"))
+    kinds = params.agg(F.collect_set(F.struct("g_step", "unit"))).scalar()
+    pts = _usable(spark, tables_dir).select("lon", "lat", "pickup_ts", kinds.alias("kinds")).select(
+        "lon", "lat", "pickup_ts", F.inline("kinds"))
     cells = pts.select(
-        "grid_id",
-        cell_index(F.col("lon"), F.col("_step"), "x").alias("x"),
-        cell_index(F.col("lat"), F.col("_step"), "y").alias("y"),
-        day_bucket(F.col("pickup_ts"), F.col("_unit")).cast("int").alias("z"),
+        "g_step", "unit",
+        cell_index(F.col("lon"), F.col("g_step"), "x").alias("x"),
+        cell_index(F.col("lat"), F.col("g_step"), "y").alias("y"),
+        day_bucket(F.col("pickup_ts"), F.col("unit")).cast("int").alias("z"),
     )
-    counts = cell_ops.count_by_cell(cells, keys=["grid_id"])
-    params = spark.createDataFrame(
-        [(gid, *(getattr(g, f) for f in GRID_FIELDS[:-1]), g.n_cells) for gid, g in grids],
-        "grid_id BIGINT, " + ", ".join(
-            f"g_{f} {'DOUBLE' if f == 'step' else 'BIGINT' if f == 'n' else 'INT'}" for f in GRID_FIELDS))
-    counts = counts.join(F.broadcast(params), "grid_id")
+    counts = cell_ops.count_by_cell(cells, keys=["g_step", "unit"]).join(params, ["g_step", "unit"])
     keys = ["grid_id", *("g_" + f for f in GRID_FIELDS)]
-    scores = cell_ops.gi_star(counts, GridCols.named("g_"), keys=keys)
+    scores = cell_ops.gi_star(counts.select(*keys, *CELL, "count"), GridCols.named("g_"), keys=keys)
     return cell_ops.top_cells(scores, k, keys=["grid_id"]).select(
         "grid_id", "rank", *CELL, "g_score")
 
