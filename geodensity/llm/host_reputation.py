@@ -24,6 +24,14 @@ from geodensity.sources.tables import read_table
 LEVELS = ("suffix", "domain", "host")
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 WEIGHT_RANGE = (2.0, 1000.0)
+LONG_SUFFIXES = tuple(f"{kind}.{land}" for land, kinds in {
+    "uk": "co org ac gov me net ltd plc sch nhs", "au": "com net org edu gov id", "nz": "co net org ac govt school",
+    "jp": "co ne or ac go ed gr", "kr": "co ne or ac go re", "in": "co net org ac gov firm gen", "za": "co net org ac gov web",
+    "br": "com net org edu gov", "cn": "com net org edu gov ac", "tw": "com net org edu gov", "hk": "com net org edu gov",
+    "sg": "com net org edu gov", "my": "com net org edu gov", "tr": "com net org edu gov", "mx": "com net org edu gob",
+    "ar": "com net org edu gob", "co": "com net org edu gov", "ua": "com net org edu gov", "pl": "com net org edu gov",
+    "il": "co net org ac gov", "id": "co net or ac go", "th": "co net or ac go"}.items() for kind in kinds.split())
+"""Suffixes of two labels under which sites are registered."""
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -36,8 +44,10 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def _level_names(host: Column) -> dict[str, Column]:
-    """The last label, the last two and all of a host's labels."""
-    return {"suffix": F.substring_index(host, ".", -1), "domain": F.substring_index(host, ".", -2), "host": host}
+    """The suffix, the suffix with the label before it, and all of a host's labels."""
+    last = [F.substring_index(host, ".", -n) for n in (1, 2, 3)]
+    long = last[1].isin(*LONG_SUFFIXES)
+    return {"suffix": F.when(long, last[1]).otherwise(last[0]), "domain": F.when(long, last[2]).otherwise(last[1]), "host": host}
 
 
 def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
@@ -70,10 +80,13 @@ def _prior_weight(groups: DataFrame, mean: Column) -> float:
     return min(max(weight, WEIGHT_RANGE[0]), WEIGHT_RANGE[1])
 
 
-def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
-    """``host, n, share, upper``: each judged host's posterior share of good pages and its upper bound.
+def host_reputation(outcomes: DataFrame, hosts: DataFrame, deviations: float = 2.0) -> DataFrame:
+    """``host, n, share, upper``: each host's posterior share of good pages and its upper bound.
 
-    ``outcomes`` has one row per judged page: ``host`` and ``good`` (boolean).  Rows
+    ``hosts`` has the distinct ``host`` names to rate.  One without a judged page has ``n`` 0
+    and the share of its domain, else of its suffix; its bound is wider by how much the hosts
+    of a domain, and the domains of a suffix, differ.  If no page of its suffix is judged, the
+    share is null.  ``outcomes`` has one row per judged page: ``host`` and ``good`` (boolean).  Rows
     with a null in either are ignored.  The bound lies ``deviations`` posterior
     standard deviations above the mean.
     """
@@ -83,7 +96,7 @@ def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
     counts = stored(counts.select("n", "good", *[c.alias(name) for name, c in _level_names(F.col("host")).items()]))
     total = counts.agg(F.sum("good"), F.sum("n")).first()
     share = (total[0] + 1) / (total[1] + 2) if total[1] else 0.5
-    above, parent = None, None
+    above, parent, shares, spread = None, None, {}, {}
     for level in LEVELS:
         keys = LEVELS[:LEVELS.index(level) + 1]
         groups = counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
@@ -92,9 +105,19 @@ def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
         weight = _prior_weight(groups, F.col("mean"))
         groups = groups.withColumn("weight", F.col("n") + weight).withColumn(
             "share", (F.col("good") + weight * F.col("mean")) / F.col("weight"))
+        shares[level], spread[level] = groups, 1 / (weight + 1)
         above, parent = groups.select(*keys, F.col("share").alias("mean")), list(keys)
-    sd = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("weight") + 1))
-    return groups.select("host", "n", "share", F.least(F.lit(1.0), F.col("share") + deviations * sd).alias("upper"))
+    names = hosts.select(*[c.alias(name) for name, c in _level_names(F.col("host")).items()])
+    for level in LEVELS:
+        names = names.join(shares[level].select(
+            level, F.col("n").alias(f"{level}_n"), F.col("share").alias(f"{level}_share"),
+            (1 / (F.col("weight") + 1)).alias(f"{level}_spread")), level, "left")
+    share = F.coalesce("host_share", "domain_share", "suffix_share")
+    # an unjudged level adds its own spread to that of the share above it
+    wide = F.coalesce("host_spread", F.col("domain_spread") + spread["host"],
+                      F.col("suffix_spread") + spread["domain"] + spread["host"])
+    return names.select("host", F.coalesce("host_n", F.lit(0)).alias("n"), share.alias("share"), F.when(
+        share.isNotNull(), F.least(F.lit(1.0), share + deviations * F.sqrt(share * (1 - share) * wide))).alias("upper"))
 
 
 def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
@@ -104,13 +127,14 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str
     ``pages`` has ``page_id`` and ``url``; ``outcomes`` has ``page_id`` and ``good`` for
     the judged ones, at most one each.  The longest fitting rule decides.  Without one
     a page is blocked if its host's upper bound is below ``least_good``, else allowed;
-    a host without judged pages is allowed, as is a page without a host.  Other
+    a host whose whole suffix has no judged page is allowed, as is a page without a host.  Other
     columns are ignored.
     """
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     judged = parts.where("host != ''").join(outcomes.select("page_id", "good"), "page_id").select("host", "good")
-    known = parts.join(host_reputation(judged), "host", "left")
+    hosts = parts.where("host != ''").select("host").distinct()
+    known = parts.join(host_reputation(judged, hosts), "host", "left")
     rule = longest_rule(F.col("host"), F.col("path"), rules)
     method = F.when(F.col("upper") < least_good, "block").otherwise("allow")
     return known.withColumn("fit", rule).select(
