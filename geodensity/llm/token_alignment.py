@@ -23,6 +23,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from geodensity.functions.lineage import stored
-from geodensity.llm.text import slices
+from geodensity.llm.text import Memo, slices
 from geodensity.llm.token_counts import PRE_TOKEN, _byte_letters
 from geodensity.sources.tables import read_table
 
@@ -54,8 +55,8 @@ def byte_encoding(vocabulary_json: str) -> tuple[tiktoken.Encoding, dict[int, by
     ids = {bytes(code[c] for c in token): i for token, i in model["vocab"].items() if all(c in code for c in token)}
     pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
     made = [model["vocab"][a + b] for a, b in pairs]
-    if made != sorted(made):
-        raise ValueError("the vocabulary's ids must follow the order of its merges")
+    if made != sorted(made) or not model["vocab"].keys() >= code.keys():
+        raise ValueError("the vocabulary needs all bytes, and ids in the order of its merges")
     parts = set(made) | {i for token, i in ids.items() if len(token) == 1}
     ranks = {token: i for token, i in ids.items() if i in parts}
     return (tiktoken.Encoding("byte level", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={}),
@@ -68,56 +69,64 @@ def piece_bytes(model: SentencePieceProcessor) -> dict[int, bytes]:
             model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())}
 
 
-def aligned(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[
-        list[tuple[list[int], list[int]]], list[tuple[int, int]]]:
-    """The groups of two id sequences over the same bytes, and their links.
+def lettered(a: np.ndarray, b: np.ndarray, first_a: np.ndarray, first_b: np.ndarray) -> list[str]:
+    """Stretches of two id sequences as strings of one letter an id: those of ``a``, BETWEEN and those of ``b``.
 
-    ``size_a[i]`` is the number of bytes of id ``i``.
+    ``first_a`` and ``first_b`` tell which ids begin a stretch.
     """
-    groups, links = [], []
-    i = j = from_i = from_j = 0
-    end_a, end_b = size_a[a[0]], size_b[b[0]]
-    while True:
-        links.append((a[i], b[j]))
-        if end_a == end_b:
-            i, j = i + 1, j + 1
-            groups.append((a[from_i:i], b[from_j:j]))
-            if i == len(a):
-                return groups, links
-            from_i, from_j = i, j
-            end_a, end_b = end_a + size_a[a[i]], end_b + size_b[b[j]]
-        elif end_a < end_b:
-            i += 1
-            end_a += size_a[a[i]]
-        else:
-            j += 1
-            end_b += size_b[b[j]]
+    of_a, of_b = np.cumsum(first_a) - 1, np.cumsum(first_b) - 1
+    upto_a, upto_b = np.cumsum(np.bincount(of_a)), np.cumsum(np.bincount(of_b))
+    marks = np.arange(len(upto_a)) * 2
+    before_b = np.append(0, upto_b[:-1])
+    letters = np.full(len(a) + len(b) + 2 * len(marks), AFTER, np.uint32)
+    letters[np.arange(len(a)) + (marks + before_b)[of_a]] = a + FIRST_ID
+    letters[np.arange(len(b)) + (marks + upto_a + 1)[of_b]] = b + FIRST_ID
+    letters[marks + upto_a + before_b] = BETWEEN
+    return letters.tobytes().decode("utf-32-le").split(chr(AFTER))[:-1]
+
+
+def group_text(group: str) -> str:
+    return "|".join([",".join([str(ord(c) - FIRST_ID) for c in side]) for side in group.split(chr(BETWEEN))])
 
 
 class Windows(dict):
-    """The number of each distinct window; its alignment lies under that number."""
+    """The number of each distinct window; its alignment lies under that number.
 
-    def __init__(self, size_a: list[int], size_b: list[int]) -> None:
+    ``size_a`` and ``size_b`` are the bytes of each id.  A link of ids ``a`` and ``b`` is kept as
+    ``a * len(size_b) + b``.
+    """
+
+    def __init__(self, size_a: np.ndarray, size_b: np.ndarray) -> None:
         super().__init__()
         self.sizes = size_a, size_b
         self.texts: list[str] = []
-        self.n_groups, self.ends, self.links = array("i"), array("q", [0]), array("i")
-        self.pair_numbers: dict[tuple[int, int], int] = {}
-        self.pairs = array("q")
-
-    def __missing__(self, window: str) -> int:
-        a, b = ([ord(c) - FIRST_ID for c in part] for part in window.split(chr(BETWEEN)))
-        groups, links = aligned(a, b, *self.sizes)
-        self.texts.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups]))
-        self.n_groups.append(len(groups))
-        for pair in links:
-            number = self.pair_numbers.setdefault(pair, len(self.pairs))
-            if number == len(self.pairs):
-                self.pairs.append(pair[0] << 32 | pair[1])
-            self.links.append(number)
-        self.ends.append(len(self.links))
-        self[window] = len(self.texts) - 1
-        return len(self.texts) - 1
+        self.n_groups, self.ends, self.links = array("q"), array("q", [0]), array("q")
+        self.groups = Memo(group_text)
+
+    def learn(self, windows: list[str]) -> None:
+        """Aligns new windows, all together."""
+        letters = np.frombuffer(chr(AFTER).join([*windows, ""]).encode("utf-32-le"), np.uint32)
+        window, second = np.cumsum(letters == AFTER), np.cumsum(letters == BETWEEN)
+        is_id = letters >= FIRST_ID
+        in_a, in_b = is_id & (second == window), is_id & (second > window)
+        a, b = (letters[x].astype(np.int64) - FIRST_ID for x in (in_a, in_b))
+        window = window[in_a]
+        ends = [np.cumsum(size[ids]) for size, ids in zip(self.sizes, (a, b), strict=True)]
+        ended = np.zeros((2, ends[0][-1] + 1), bool)
+        ended[0, ends[0]] = ended[1, ends[1]] = ended[:, 0] = True
+        first = [(ended[0] & ended[1])[np.append(0, end[:-1])] for end in ends]
+        texts = list(map(self.groups.__getitem__, lettered(a, b, *first)))
+        n_groups = np.bincount(window[first[0]], minlength=len(windows))
+        upto = [0, *np.cumsum(n_groups).tolist()]
+        # between one end and the next, of whichever kind, lies the overlap of one pair
+        at = np.flatnonzero(ended[0] | ended[1])[1:]
+        i, j = ((np.cumsum(e) - e)[at] - 1 for e in ended)
+        n_links = np.bincount(window[i], minlength=len(windows))
+        self.update(zip(windows, range(len(self.texts), len(self.texts) + len(windows)), strict=True))
+        self.texts += [";".join(texts[start:end]) for start, end in pairwise(upto)]
+        self.n_groups.frombytes(n_groups.tobytes())
+        self.ends.frombytes((np.cumsum(n_links) + self.ends[-1]).tobytes())
+        self.links.frombytes((a[i] * len(self.sizes[1]) + b[j]).tobytes())
 
 
 class Aligner:
@@ -127,13 +136,11 @@ class Aligner:
         self.encoding, bytes_a = byte_encoding(vocabulary_json)
         self.model = SentencePieceProcessor(model_proto=piece_model)
         bytes_b = piece_bytes(self.model)
-        self.bytes = [[of.get(i, b"") for i in range(max(of) + 1)] for of in (bytes_a, bytes_b)]
-        self.sizes = [np.fromiter(map(len, of), np.int64, len(of)) for of in self.bytes]
-        self.spaced = [np.fromiter((t[:1] == b" " for t in of), bool, len(of)) for of in self.bytes]
-        self.windows = self._no_windows()
-
-    def _no_windows(self) -> Windows:
-        return Windows(*(s.tolist() for s in self.sizes))
+        both = [[of.get(i, b"") for i in range(max(of) + 1)] for of in (bytes_a, bytes_b)]
+        self.pieces = both[1]
+        self.sizes = [np.fromiter(map(len, of), np.int64, len(of)) for of in both]
+        self.spaced = [np.fromiter((t[:1] == b" " for t in of), bool, len(of)) for of in both]
+        self.windows = Windows(*self.sizes)
 
     def tokens(self, texts: list[str]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
         """Which texts both vocabularies give back byte for byte, and both their ids of these."""
@@ -141,10 +148,10 @@ class Aligner:
         full = [i for i, t in enumerate(texts) if t]
         for i, pieces in zip(full, self.model.encode([texts[i] for i in full], num_threads=1), strict=True):
             text = " " + texts[i]
-            ids, raw = self.encoding.encode_to_numpy(text, disallowed_special=()), text.encode()
-            if all(b"".join(map(of.__getitem__, each)) == raw for of, each in zip(self.bytes, (ids.tolist(), pieces), strict=True)):
+            # a vocabulary with all bytes gives back any text, pieces may not
+            if b"".join(map(self.pieces.__getitem__, pieces)) == text.encode():
                 good[i] = True
-                a.append(ids.astype(np.int64))
+                a.append(self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int64))
                 b.append(np.array(pieces, np.int64))
         return good, a, b
 
@@ -154,17 +161,8 @@ class Aligner:
         shared = np.zeros((2, int(starts[0][-1]) + int(self.sizes[0][a[-1]])), bool)
         for row, start, spaced, ids in zip(shared, starts, self.spaced, (a, b), strict=True):
             row[start[spaced[ids]]] = True
-        shared = shared[0] & shared[1]
-        first = [shared[start] for start in starts]
-        window = [np.cumsum(f) - 1 for f in first]
-        n_a, n_b = (np.bincount(w) for w in window)
-        # each window: its ids of one kind, BETWEEN, those of the other kind, AFTER
-        letters = np.full(len(a) + len(b) + 2 * len(n_a), AFTER, np.uint32)
-        before = np.arange(len(n_a)) * 2
-        letters[np.arange(len(a)) + (before + np.cumsum(n_b) - n_b)[window[0]]] = a + FIRST_ID
-        letters[np.arange(len(b)) + (before + np.cumsum(n_a) + 1)[window[1]]] = b + FIRST_ID
-        letters[before + np.cumsum(n_a) + np.cumsum(n_b) - n_b] = BETWEEN
-        return letters.tobytes().decode("utf-32-le").split(chr(AFTER))[:-1], first[0]
+        first = [(shared[0] & shared[1])[start] for start in starts]
+        return lettered(a, b, *first), first[0]
 
     def align(self, texts: list[str]) -> dict[str, np.ndarray | list]:
         """Counts and groups of each text, and each text's distinct pairs with their numbers of links."""
@@ -174,9 +172,11 @@ class Aligner:
         if not good.any():
             return out
         if len(self.windows) > MEMO_WINDOWS:
-            self.windows = self._no_windows()
-        memo = self.windows
+            self.windows = Windows(*self.sizes)
+        memo, n_pairs = self.windows, len(self.sizes[0]) * len(self.sizes[1])
         cut, first = self.cut(np.concatenate(a), np.concatenate(b))
+        if new := list(set(cut).difference(memo)):
+            memo.learn(new)
         numbers = np.fromiter(map(memo.__getitem__, cut), np.int64, len(cut))
         n_a = np.fromiter(map(len, a), np.int64, len(a))
         # every text begins a window, as both vocabularies see a space there
@@ -187,12 +187,12 @@ class Aligner:
         links = np.array(memo.links)[np.arange(upto[-1]) + np.repeat(ends[numbers] - upto + sizes, sizes)]
         n_links = np.add.reduceat(sizes, begins)
         text = np.repeat(np.arange(len(a)), n_links)
-        keys, times = np.unique(text * len(memo.pairs) + links, return_counts=True)
+        keys, times = np.unique(text * n_pairs + links, return_counts=True)
         out["n_a"][good], out["n_b"][good] = n_a, np.fromiter(map(len, b), np.int64, len(b))
         out["n_groups"][good] = np.add.reduceat(np.array(memo.n_groups)[numbers], begins)
         out["n_links"][good] = n_links
-        out["distinct"][good] = np.bincount(keys // len(memo.pairs), minlength=len(a))
-        out["pair"], out["times"] = np.array(memo.pairs)[keys % len(memo.pairs)], times.astype(np.int32)
+        out["distinct"][good] = np.bincount(keys // n_pairs, minlength=len(a))
+        out["pair"], out["times"] = keys % n_pairs, times.astype(np.int32)
         numbers, bounds = numbers.tolist(), [*begins.tolist(), len(numbers)]
         for i, start, end in zip(np.flatnonzero(good).tolist(), bounds, bounds[1:]):
             groups = ";".join(map(memo.texts.__getitem__, numbers[start:end]))
@@ -280,7 +280,7 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, piece_model_file: str) -
         "block", "at", F.col("p.pairs").alias("pair"), F.col("p.times").alias("uses"))
     totals = asked.groupBy("pair").agg(F.sum("uses").alias("n"))
     # an A id has at most as many partners as B has ids
-    of_a = Window.partitionBy(F.shiftright("pair", 32))
+    of_a = Window.partitionBy(F.expr(f"pair div {SentencePieceProcessor(model_file=piece_model_file).get_piece_size()}"))
     totals = stored(totals.withColumn("best", (F.col("n") == F.max("n").over(of_a)).cast("int")))
     answers = asked.join(totals, "pair").select(F.col("block").alias("asked_by"), "at", "n", "best")
     return rows.where("pairs is null").drop("pairs").groupBy("block").cogroup(answers.groupBy("asked_by")).applyInArrow(
