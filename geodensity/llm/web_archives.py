@@ -154,7 +154,7 @@ def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0, shard
         return pd.Series(np.where(ids.isna(), 0, np.searchsorted(bounds, ids.fillna(0).astype("int64"), side="right")))
 
     rows = pages.unionByName(marks, allowMissingColumns=True).withColumn("shard", shard("page_id"))
-    rows = rows.repartition(shards, "shard").sortWithinPartitions(
+    rows = rows.repartitionById(shards, "shard").sortWithinPartitions(
         "shard", "page_id", F.col("payload").isNotNull(), "url", "payload").select(
         "shard", "page_id", "url", "payload", "digest", "first")
 
