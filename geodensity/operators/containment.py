@@ -25,9 +25,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geodensity.functions.lineage import stored
+
 LEVEL_COLS = ["_lvl", "_bx", "_by"]
 # Levels above this have sides beyond 1e10 degrees; coarser rectangles go to the
 # single catch-all bin.
@@ -148,6 +150,32 @@ def join_points_zones(points: DataFrame, zones: DataFrame, *, bin_size: float =
     return joined.drop(*LEVEL_COLS, *("_z" + c for c in LEVEL_COLS))
 
 
+def join_zones(zones: DataFrame, *, bin_size: float = 0.01, max_bins_per_axis: int = 8) -> DataFrame:
+    """Every two rectangle rows that share a point, once, as the aliases ``a`` and ``b``.
+
+    Rectangles meet at the bin level of the larger one, so each is also placed in the bins that it touches on
+    every higher level in use.  Two that share several bins are paired in the one that holds the lower left
+    corner of their common part.  ``zones`` must hold upright rectangles only.
+    """
+    levels = F.array(*map(F.lit, zone_levels(zones, bin_size, max_bins_per_axis) or {0: 0}))
+    own = zones.withColumns({"_own": zone_level(bin_size, max_bins_per_axis), "_row": F.monotonically_increasing_id()})
+    placed = own.withColumn("_lvl", F.explode(F.filter(levels, lambda level: level >= F.col("_own"))))
+
+    def bin_of(value: Column, level: Column) -> Column:
+        return F.when(level == CATCH_ALL, F.lit(0)).otherwise(F.floor(value / _side(level, bin_size))).cast("bigint")
+
+    for axis, bound in (("_bx", "lon"), ("_by", "lat")):
+        placed = placed.withColumn(axis, F.explode(F.sequence(*(
+            bin_of(F.col(f"{end}_{bound}"), F.col("_lvl")) for end in ("min", "max")))))
+    placed = stored(placed)
+    a, b = placed.alias("a"), placed.where("_own = _lvl").alias("b")
+    meet = (F.col("a._own") < F.col("b._own")) | ((F.col("a._own") == F.col("b._own")) & (F.col("a._row") < F.col("b._row")))
+    for axis, bound in (("_bx", "lon"), ("_by", "lat")):
+        low = F.greatest(f"a.min_{bound}", f"b.min_{bound}")
+        meet = meet & (low <= F.least(f"a.max_{bound}", f"b.max_{bound}")) & (bin_of(low, F.col("b._lvl")) == F.col(f"b.{axis}"))
+    return a.join(b, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in LEVEL_COLS]).where(meet)
+
+
 def weighted_locations(points: DataFrame, keys: list[str] | tuple[str, ...] = (),
                        lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Collapse points to distinct ``(keys..., lon, lat)`` with a ``weight`` count.

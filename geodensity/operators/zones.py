@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geodensity.functions.lineage import stored
 from geodensity.operators.containment import (
-    join_points_zones, listed_rectangles, weighted_locations,
+    join_points_zones, join_zones, listed_rectangles, weighted_locations,
 )
 
 BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
@@ -118,6 +119,53 @@ def coverage_summary(points: DataFrame, zones: DataFrame, **join_options) -> Dat
     )
 
 
+def smallest_zone(locations: DataFrame, zones: DataFrame, **join_options) -> DataFrame:
+    """``lon, lat, zone``: the rectangle with the smallest area around each location.
+
+    Of equally large ones the first by text is taken.  Locations in no rectangle are left out.
+    """
+    rects = listed_rectangles(zones).select("rectangle", *BOUNDS)
+    area = (F.col("max_lon") - F.col("min_lon")) * (F.col("max_lat") - F.col("min_lat"))
+    return join_points_zones(locations.select("lon", "lat"), rects, **join_options).groupBy("lon", "lat").agg(
+        F.min(F.struct(area.alias("area"), "rectangle"))["rectangle"].alias("zone"))
+
+
+def zone_flows(trips: DataFrame, zones: DataFrame, outside: str = "outside", **join_options) -> DataFrame:
+    """Trips from each zone to each other: ``from_zone, to_zone, trips``.
+
+    ``trips`` has ``from_lon, from_lat, to_lon, to_lat``.  Each end lies in the smallest rectangle around it,
+    or ``outside``.  Trips are counted per pair of locations first, and again once their start has a zone.
+    """
+    ends = [trips.select(F.col(f"{end}_lon").alias("lon"), F.col(f"{end}_lat").alias("lat")) for end in ("from", "to")]
+    zone_of = stored(smallest_zone(ends[0].unionByName(ends[1]).distinct(), zones, **join_options))
+    flows = trips.groupBy("from_lon", "from_lat", "to_lon", "to_lat").agg(F.count(F.lit(1)).alias("trips"))
+    for end, left in (("from", ["to_lon", "to_lat"]), ("to", ["from_zone"])):
+        own = zone_of.select(F.col("lon").alias(f"{end}_lon"), F.col("lat").alias(f"{end}_lat"), "zone")
+        flows = flows.join(own, [f"{end}_lon", f"{end}_lat"], "left").groupBy(
+            *left, F.coalesce("zone", F.lit(outside)).alias(f"{end}_zone")).agg(F.sum("trips").alias("trips"))
+    return flows.select("from_zone", "to_zone", "trips")
+
+
+def overlapping_zones(zones: DataFrame, **bins) -> DataFrame:
+    """Pairs of zone rows whose rectangles share a point, with the size of the common part.
+
+    ``zone_file, line_no, rectangle, other_file, other_line, other_rectangle, kind, shared_area``; the
+    row that comes first by file, then line, is listed first.  ``kind`` is ``repeat`` for equal bounds, else
+    ``overlap``.  Edges and corners count.
+    """
+    pairs = join_zones(zones, **bins)
+    equal = F.lit(True)
+    for b in BOUNDS:
+        equal = equal & (F.col(f"a.{b}") == F.col(f"b.{b}"))
+    width, height = (F.least(f"a.max_{v}", f"b.max_{v}") - F.greatest(f"a.min_{v}", f"b.min_{v}") for v in ("lon", "lat"))
+    first = F.struct("a.zone_file", "a.line_no", "a.rectangle") < F.struct("b.zone_file", "b.line_no", "b.rectangle")
+    names = {"zone_file": "other_file", "line_no": "other_line", "rectangle": "other_rectangle"}
+    return pairs.select(
+        *[F.when(first, F.col(f"a.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in names],
+        *[F.when(first, F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(other) for c, other in names.items()],
+        F.when(equal, "repeat").otherwise("overlap").alias("kind"), (width * height).alias("shared_area"))
+
+
 def distinct_points_per_zone(points: DataFrame, zones: DataFrame, **join_options) -> DataFrame:
     """Distinct ``(lon, lat)`` locations inside each rectangle.
 

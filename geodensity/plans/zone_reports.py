@@ -175,3 +175,18 @@ def sampled_hot_zones(spark: SparkSession, tables_dir: str, fraction: float = 0.
         F.round(F.col("count") / F.lit(float(fraction))).cast("bigint").alias("count"),
         F.col("count").alias("sampled"),
     ).orderBy("rectangle")
+
+
+def zone_to_zone_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips from each zone to each other, with both ends in the smallest rectangle around them.
+
+    Trips whose pickup and drop-off points are both usable count, repeats included.  An end in no rectangle is ``outside``.
+    """
+    ends = _points(spark, tables_dir, extra=("dropoff_point",)).withColumnsRenamed({"lon": "from_lon", "lat": "from_lat"})
+    ends = ingest.valid_points(ends, point_col="dropoff_point").withColumnsRenamed({"lon": "to_lon", "lat": "to_lat"})
+    return zone_ops.zone_flows(ends, _zones(spark, tables_dir))
+
+
+def zone_overlap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed rectangles that overlap or repeat, to audit zone lists before points count in them twice."""
+    return zone_ops.overlapping_zones(_zones(spark, tables_dir))

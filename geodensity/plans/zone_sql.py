@@ -120,3 +120,32 @@ FROM pts p JOIN ({UPRIGHT_ZONES}) z
   ON p.lon BETWEEN z.min_lon AND z.max_lon AND p.lat BETWEEN z.min_lat AND z.max_lat
 GROUP BY z.rectangle ORDER BY z.rectangle
 """
+
+ZONE_TO_ZONE_FLOWS_SQL = f"""
+WITH ends AS (
+  SELECT p.lon AS p_lon, p.lat AS p_lat, d.lon AS d_lon, d.lat AS d_lat
+  FROM (SELECT *, row_number() OVER () AS row_no FROM trips) t,
+       LATERAL ({decoded_trips(source="(SELECT t.pickup_point, t.pickup_time)")}) p,
+       LATERAL ({decoded_trips("dropoff_point", source="(SELECT t.dropoff_point, t.pickup_time)")}) d
+  WHERE p.lon IS NOT NULL AND d.lon IS NOT NULL),
+zone_of AS (
+  SELECT lon, lat, arg_min(rectangle, ((max_lon - min_lon) * (max_lat - min_lat), rectangle)) AS zone
+  FROM (SELECT p_lon AS lon, p_lat AS lat FROM ends UNION SELECT d_lon, d_lat FROM ends)
+  JOIN (SELECT DISTINCT rectangle, min_lon, min_lat, max_lon, max_lat FROM ({UPRIGHT_ZONES}))
+    ON lon BETWEEN min_lon AND max_lon AND lat BETWEEN min_lat AND max_lat
+  GROUP BY lon, lat)
+SELECT coalesce(a.zone, 'outside') AS from_zone, coalesce(b.zone, 'outside') AS to_zone, count(*)::BIGINT AS trips
+FROM ends LEFT JOIN zone_of a ON a.lon = p_lon AND a.lat = p_lat LEFT JOIN zone_of b ON b.lon = d_lon AND b.lat = d_lat
+GROUP BY ALL
+"""
+
+ZONE_OVERLAP_PAIRS_SQL = f"""
+WITH z AS ({UPRIGHT_ZONES})
+SELECT a.zone_file, a.line_no, a.rectangle, b.zone_file AS other_file, b.line_no AS other_line, b.rectangle AS other_rectangle,
+       CASE WHEN a.min_lon = b.min_lon AND a.min_lat = b.min_lat AND a.max_lon = b.max_lon AND a.max_lat = b.max_lat
+            THEN 'repeat' ELSE 'overlap' END AS kind,
+       (least(a.max_lon, b.max_lon) - greatest(a.min_lon, b.min_lon))
+         * (least(a.max_lat, b.max_lat) - greatest(a.min_lat, b.min_lat)) AS shared_area
+FROM z a JOIN z b ON a.min_lon <= b.max_lon AND b.min_lon <= a.max_lon AND a.min_lat <= b.max_lat AND b.min_lat <= a.max_lat
+  AND (a.zone_file, a.line_no, a.rectangle) < (b.zone_file, b.line_no, b.rectangle)
+"""

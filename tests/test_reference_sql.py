@@ -8,7 +8,8 @@ import pytest
 
 from compare import assert_same
 from geodensity.plans import (
-    cell_reports, cell_sql, ingest_reports, ingest_sql, upsert_sql, upserts, zone_reports, zone_sql,
+    cell_reports, cell_sql, hot_spot_reports, hot_spot_sql, ingest_reports, ingest_sql, upsert_sql, upserts,
+    zone_reports, zone_sql,
 )
 
 # (job, reference SQL, whether row order is part of the result)
@@ -61,6 +62,10 @@ CASES = {
     "hot_cells_per_grid": (cell_reports.hot_cells_per_grid, cell_sql.HOT_CELLS_PER_GRID_SQL, False),
     "pickups_outside_grid": (cell_reports.pickups_outside_grid, cell_sql.PICKUPS_OUTSIDE_GRID_SQL, False),
     "cell_count_histogram": (cell_reports.cell_count_histogram, cell_sql.CELL_COUNT_HISTOGRAM_SQL, False),
+    "zone_to_zone_flows": (zone_reports.zone_to_zone_flows, zone_sql.ZONE_TO_ZONE_FLOWS_SQL, False),
+    "zone_overlap_pairs": (zone_reports.zone_overlap_pairs, zone_sql.ZONE_OVERLAP_PAIRS_SQL, False),
+    "place_trends": (hot_spot_reports.place_trends, hot_spot_sql.PLACE_TRENDS_SQL, False),
+    "heatmap_tiles": (hot_spot_reports.heatmap_tiles, hot_spot_sql.HEATMAP_TILES_SQL, False),
     "cell_counts_upsert": (upserts.cell_counts_upsert, upsert_sql.CELL_COUNTS_UPSERT_SQL, False),
     "zone_counts_upsert": (upserts.zone_counts_upsert, upsert_sql.ZONE_COUNTS_UPSERT_SQL, False),
 }
