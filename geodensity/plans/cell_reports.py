@@ -182,7 +182,7 @@ def hot_cells_per_grid(spark: SparkSession, tables_dir: str, k: int = 50) -> Dat
     )
     counts = cell_ops.count_by_cell(cells, keys=["g_step", "unit"]).join(params, ["g_step", "unit"])
     keys = ["grid_id", *("g_" + f for f in GRID_FIELDS)]
-    scores = cell_ops.gi_star(counts.select(*keys, *CELL, "count"), GridCols.named("g_"), keys=keys)
+    scores = cell_ops.gi_star(counts.select(*keys, *CELL, "count"), GridCols.named("g_"), keys=keys, few_keys=True)
     return cell_ops.top_cells(scores, k, keys=["grid_id"]).select(
         "grid_id", "rank", *CELL, "g_score")
 
