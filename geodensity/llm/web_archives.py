@@ -106,13 +106,13 @@ def _write(rows: Iterator[tuple], folder: str, unfinished: str, file_bytes: int,
                     b"format: WARC File Format 1.1\r\n", date))
             out.write(page_record(page_id, url, payload, firsts.get((page_id, hashlib.sha1(payload).digest())), date))
             n_records += 1
-            if out.tell() >= file_bytes:
-                yield name, temporary, n_records, out.tell()
+            if (n_bytes := out.tell()) >= file_bytes:
                 out.close()
+                yield name, temporary, n_records, n_bytes
                 out, part = None, part + 1
         if out is not None:
-            yield name, temporary, n_records, out.tell()
             out.close()
+            yield name, temporary, n_records, n_bytes
 
 
 def _shard_of(pages: DataFrame, shard_bytes: int) -> tuple[int, np.ndarray]:
