@@ -116,9 +116,12 @@ def zone_levels(zones: DataFrame, bin_size: float, max_bins_per_axis: int) -> di
 
 def join_points_zones(points: DataFrame, zones: DataFrame, *, bin_size: float = 0.01,
                       max_bins_per_axis: int = 8, strategy: str = "auto",
-                      broadcast_limit: int = 200_000,
+                      broadcast_limit: int = 200_000, how: str = "inner",
                       lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Inner containment join: one row per (rectangle row, point row) it contains.
+    """Containment join: one row per (rectangle row, point row) it contains.
+
+    With ``how='left_semi'`` only the points come back, once for each bin level on which a
+    rectangle contains them, and no pairs are built.
 
     ``points`` needs ``lon, lat`` (non-null doubles); ``zones`` needs the four
     bounds and must hold upright rectangles only (see
@@ -146,7 +149,7 @@ def join_points_zones(points: DataFrame, zones: DataFrame, *, bin_size: float =
         zb = F.broadcast(zb)
     else:
         zb = zb.hint("merge")
-    joined = pb.join(zb, cond, "inner").where(contains(lon, lat))
+    joined = pb.join(zb, [*cond, contains(lon, lat)], how)
     return joined.drop(*LEVEL_COLS, *("_z" + c for c in LEVEL_COLS))
 
 

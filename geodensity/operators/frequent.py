@@ -1,90 +1,32 @@
-"""Frequent items in one pass with mergeable Misra-Gries summaries.
+"""Items that hold a given share of all rows.
 
-Every partition keeps at most ``k = ceil(1 / error)`` counters (Misra and
-Gries, 1982): when it holds more, the ``(k+1)``-th largest count is subtracted
-from all and the non-positive ones are dropped.  Summaries of different
-partitions merge by adding counters and reducing the same way (Agarwal et al.,
-"Mergeable Summaries", PODS 2012).  A counter then undercounts its item by at
-most ``N / (k + 1)``, where ``N`` is the number of rows, and an item missing
-from the summary has fewer than that many rows.
-
-Only the partition summaries are shuffled (at most ``k`` rows per partition),
-so a hot item never gathers its rows in one task and the cost does not grow
-with the number of distinct items.
+A sketch of fixed size names the few items that can be that frequent, and only these are
+counted exactly.  No table of all distinct items is built or shuffled.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geodensity.functions.lineage import cut
-
-# The counters a partition may hold before it reduces them, as a multiple of k.
-_SLACK = 8
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    kth = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - kth
-    return counts[counts > 0]
-
-
-def _partition_summaries(column: str, k: int):
-    def summarise(batches):
-        acc = None
-        n = 0
-        for batch in batches:
-            values = batch[column]
-            n += len(values)
-            vc = values.value_counts(dropna=True)
-            acc = vc if acc is None else acc.add(vc, fill_value=0)
-            if len(acc) > _SLACK * k:
-                acc = _reduce(acc, k)
-        if n == 0:
-            return
-        acc = _reduce(acc, k) if acc is not None else pd.Series(dtype="int64")
-        yield pd.DataFrame({
-            "item": pd.Series(acc.index, dtype="object"),
-            "count": acc.to_numpy().astype("int64"),
-            "is_total": False,
-        })
-        yield pd.DataFrame({"item": [None], "count": [n], "is_total": [True]})
-    return summarise
+SKETCH_ERROR = 3.5
+"""A sketch that tracks ``n`` items errs by at most this many nths of the rows."""
 
 
-def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
-    """Items of ``column`` holding at least ``support`` of all rows.
+def heavy_hitters(df: DataFrame, column: str, support: float) -> DataFrame:
+    """``column, count, total``: the items with at least ``support * total`` rows, and how many they have.
 
-    Returns ``column, estimate, total``: every item with at least ``support *
-    total`` rows is listed; no item with fewer than ``(support - error) *
-    total`` rows is listed; ``estimate`` is at most the true count and at
-    least the true count minus ``error * total``.  Null items are not counted
-    as items but count towards ``total``.
+    Null is no item, but its rows count towards ``total``.  Half of ``support`` is the error that the
+    sketch may make, so it cannot miss such an item.
     """
-    if not 0 < error < support <= 1:
-        raise ValueError("need 0 < error < support <= 1")
-    k = math.ceil(1.0 / error)
-    schema = "item STRING, count BIGINT, is_total BOOLEAN"
-    # The input is read once: the partition summaries (at most k + 1 rows per
-    # partition) are written to the checkpoint folder, and the total and the
-    # merge below read that small table.
-    summaries = cut(df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _partition_summaries(column, k), schema))
-    total = summaries.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("t")).scalar()
-    merged = summaries.where(~F.col("is_total")).groupBy("item").agg(F.sum("count").alias("c"))
-    # The (k+1)-th largest merged counter, 0 when there are at most k.
-    kth = (
-        merged.orderBy(F.col("c").desc()).limit(k + 1)
-        .agg(F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0)).alias("kth"))
-        .scalar()
-    )
-    est = F.col("c") - kth
-    return merged.where((est > 0) & (est >= F.lit(support - error) * total)).select(
-        F.col("item").alias(column), est.cast("bigint").alias("estimate"),
-        total.cast("bigint").alias("total"))
+    if not 0 < support <= 1:
+        raise ValueError("support must be above 0 and at most 1")
+    tracked = math.ceil(SKETCH_ERROR / (support / 2))
+    # with that error, at most so many items can look frequent; null may be one more
+    most = math.ceil(2 / support) + 1
+    sketch = df.agg(F.expr(f"approx_top_k(`{column}`, {most}, {max(tracked, most)})").alias("items"), F.count(F.lit(1)).alias("total"))
+    candidates = sketch.select(F.explode("items.item").alias(column), "total")
+    counted = df.select(column).join(F.broadcast(candidates), column).groupBy(column, "total").agg(F.count(F.lit(1)).alias("count"))
+    return counted.where(F.col("count") >= support * F.col("total")).select(column, "count", "total")

@@ -1,4 +1,4 @@
-"""Whether places gain or lose events over a range of days: the Mann-Kendall test.
+"""How places develop over a range of days: the Mann-Kendall test for trends, and patterns of hot days.
 
 The test counts, over all pairs of days, how often the later one has more events.  It
 assumes no distribution and a few extreme days hardly move it.  Series are sparse: only days with
@@ -7,6 +7,8 @@ events are stored, and the empty ones enter through their number.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +48,22 @@ def trends(daily: DataFrame, keys: list[str], n_days: int, least_z: float = 1.96
     z = F.when(F.col("_v") <= 0, 0.0).otherwise((F.col("s") - F.signum("s")) / F.sqrt("_v"))
     return scored.select(*keys, "total", "s", z.alias("z_score")).withColumn("trend", F.when(
         F.col("z_score") >= least_z, "rising").when(F.col("z_score") <= -least_z, "falling").otherwise("steady"))
+
+
+def hot_spot_patterns(hot: DataFrame, trend: DataFrame, keys: list[str], n_days: int, steady_share: float = 0.9) -> DataFrame:
+    """``keys..., hot_days, trend, pattern`` for each key that was hot on some day.
+
+    ``hot`` has one row per key and hot ``day`` (0 to ``n_days - 1``), and ``trend`` the output of
+    :func:`trends`.  Keys that were hot on at least ``steady_share`` of all days are intensifying, diminishing or
+    persistent, or historical if the last day was not hot.  Of the others, those hot on the last day are new if
+    their hot days are one unbroken run, else sporadic; the rest are past.
+    """
+    spans = hot.groupBy(*keys).agg(F.count(F.lit(1)).alias("hot_days"), F.min("day").alias("_first"), F.max("day").alias("_last"))
+    known = spans.join(trend.select(*keys, "trend"), keys, "left").withColumn("trend", F.coalesce("trend", F.lit("steady")))
+    now, often = F.col("_last") == n_days - 1, F.col("hot_days") >= math.ceil(steady_share * n_days - 1e-9)
+    pattern = (
+        F.when(often & ~now, "historical")
+        .when(often & (F.col("trend") == "rising"), "intensifying").when(often & (F.col("trend") == "falling"), "diminishing")
+        .when(often, "persistent")
+        .when(now & (F.col("_last") - F.col("_first") + 1 == F.col("hot_days")), "new").when(now, "sporadic").otherwise("past"))
+    return known.select(*keys, "hot_days", "trend", pattern.alias("pattern"))

@@ -107,7 +107,7 @@ def coverage_summary(points: DataFrame, zones: DataFrame, **join_options) -> Dat
     locs = weighted_locations(points)
     rects = listed_rectangles(zones).select("rectangle", *BOUNDS)
     covered = (
-        join_points_zones(locs, rects, **join_options)
+        join_points_zones(locs, rects, how="left_semi", **join_options)
         .select("lon", "lat", "weight").dropDuplicates(["lon", "lat"])
     )
     total = locs.agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("valid_points"))

@@ -82,15 +82,10 @@ def top_pickup_points(spark: SparkSession, tables_dir: str, k: int = 20) -> Data
                       "pickup_point", "rows", "lon", "lat")
 
 
-def approx_frequent_points(spark: SparkSession, tables_dir: str, support: float = 0.01,
-                           error: float = 0.001) -> DataFrame:
+def approx_frequent_points(spark: SparkSession, tables_dir: str, support: float = 0.01) -> DataFrame:
     """Pickup point texts holding at least ``support`` of all usable pickups.
 
-    One pass over the trips with mergeable Misra-Gries summaries (see
-    :mod:`geodensity.operators.frequent`): every text at or above ``support``
-    is listed, none below ``support / 2``, and ``rows_estimate`` is within
-    ``error`` of all rows of the true count.
+    A sketch names the texts that may be so frequent, then these few are counted exactly.
     """
     pts = ingest.valid_points(tables.trips(spark, tables_dir)).select("pickup_point")
-    return frequent.heavy_hitters(pts, "pickup_point", support=support, error=error).select(
-        "pickup_point", F.col("estimate").alias("rows_estimate"))
+    return frequent.heavy_hitters(pts, "pickup_point", support).select("pickup_point", F.col("count").alias("rows_estimate"))

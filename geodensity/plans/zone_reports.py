@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geodensity.operators import ingest, zones as zone_ops
+from geodensity.operators import containment, ingest, nearest, zones as zone_ops
 from geodensity.sources import tables
 
 BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
@@ -190,3 +190,12 @@ def zone_to_zone_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_overlap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed rectangles that overlap or repeat, to audit zone lists before points count in them twice."""
     return zone_ops.overlapping_zones(_zones(spark, tables_dir))
+
+
+def nearest_zone_centres(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` nearest zone centres of every pickup location, to credit demand outside all zones to a zone too."""
+    zones = containment.listed_rectangles(ingest.upright_zones(tables.zones(spark, tables_dir)))
+    centres = zones.select(F.col("rectangle").alias("name"), ((F.col("min_lon") + F.col("max_lon")) / 2).alias("cx"),
+                           ((F.col("min_lat") + F.col("max_lat")) / 2).alias("cy"))
+    points = ingest.valid_points(tables.trips(spark, tables_dir))
+    return nearest.nearest_centres(points, centres, k).withColumnRenamed("name", "rectangle")

@@ -4,7 +4,7 @@ Containment is a plain range join of every point row with every upright zone
 row; nothing is collapsed or binned first.
 """
 
-from geodensity.plans.sql_common import PAIRS, UPRIGHT_ZONES, decoded_trips
+from geodensity.plans.sql_common import PAIRS, POINTS, UPRIGHT_ZONES, decoded_trips
 
 HOT_ZONE_ANALYSIS_SQL = f"""
 SELECT rectangle, count(*)::BIGINT AS count
@@ -149,3 +149,13 @@ SELECT a.zone_file, a.line_no, a.rectangle, b.zone_file AS other_file, b.line_no
 FROM z a JOIN z b ON a.min_lon <= b.max_lon AND b.min_lon <= a.max_lon AND a.min_lat <= b.max_lat AND b.min_lat <= a.max_lat
   AND (a.zone_file, a.line_no, a.rectangle) < (b.zone_file, b.line_no, b.rectangle)
 """
+
+NEAREST_ZONE_CENTRES_SQL = f"""
+SELECT lon, lat, rank::INT AS rank, rectangle, distance
+FROM (SELECT *, row_number() OVER (PARTITION BY lon, lat ORDER BY distance, rectangle) AS rank
+      FROM (SELECT lon, lat, rectangle, round(sqrt((lon - cx) * (lon - cx) + (lat - cy) * (lat - cy)), 9) AS distance
+            FROM (SELECT DISTINCT lon + 0 AS lon, lat + 0 AS lat FROM ({POINTS}))
+            CROSS JOIN (SELECT DISTINCT rectangle, (min_lon + max_lon) / 2 AS cx, (min_lat + max_lat) / 2 AS cy
+                        FROM ({UPRIGHT_ZONES}))))
+WHERE rank <= 3
+"""

@@ -63,6 +63,7 @@ CASES = {
     "pickups_outside_grid": (cell_reports.pickups_outside_grid, cell_sql.PICKUPS_OUTSIDE_GRID_SQL, False),
     "cell_count_histogram": (cell_reports.cell_count_histogram, cell_sql.CELL_COUNT_HISTOGRAM_SQL, False),
     "zone_to_zone_flows": (zone_reports.zone_to_zone_flows, zone_sql.ZONE_TO_ZONE_FLOWS_SQL, False),
+    "nearest_zone_centres": (zone_reports.nearest_zone_centres, zone_sql.NEAREST_ZONE_CENTRES_SQL, False),
     "zone_overlap_pairs": (zone_reports.zone_overlap_pairs, zone_sql.ZONE_OVERLAP_PAIRS_SQL, False),
     "place_trends": (hot_spot_reports.place_trends, hot_spot_sql.PLACE_TRENDS_SQL, False),
     "heatmap_tiles": (hot_spot_reports.heatmap_tiles, hot_spot_sql.HEATMAP_TILES_SQL, False),

@@ -60,6 +60,18 @@ def test_late_bad_lines_reach_the_quarantine_once(spark, tmp_dir):
     assert sorted(r.src_line for r in spark.read.parquet(paths("quarantine")).collect()) == [1, 2, 3]
 
 
+def test_every_delivered_row_has_one_outcome(spark, tmp_dir):
+    paths = jobs.Paths(tmp_dir)
+    deliver(spark, tmp_dir + "/input", [line(1, "2009-01-05 11:00:00"), line(1, "2009-01-05 11:00:00"), line(2, "2009-01-08 00:00:00")])
+    run(spark, tmp_dir, paths, jobs.start_delivery_accounts)
+    deliver(spark, tmp_dir + "/input", [line(3, "2009-01-01 00:00:00", point="N/A"), line(4, "2009-01-07 23:59:59"),
+                                        line(5, "2009-01-05 11:00:00", pickup="")])
+    sent = spark.read.parquet(tmp_dir + "/input")
+    assert [tuple(r) for r in jobs.delivery_balance(sent, paths).collect()] == [("f", 6, 2, 1, 0)]  # three rows are still missing
+    run(spark, tmp_dir, paths, jobs.start_delivery_accounts)
+    assert [tuple(r) for r in jobs.delivery_balance(sent, paths).collect()] == [("f", 6, 3, 1, 2)]
+
+
 def test_hours_do_not_shift_with_the_session_time_zone(spark, tmp_dir):
     zone = spark.conf.get("spark.sql.session.timeZone")
     rect = spark.createDataFrame([("-74,40,-73,41", "blocks", 1)], "zone_line string, zone_file string, line_no long")
