@@ -49,24 +49,25 @@ def _side(level_col, bin_size: float):
     return F.lit(float(bin_size)) * F.pow(F.lit(2.0), level_col.cast("double"))
 
 
-def zone_level(bin_size: float, max_bins_per_axis: int):
+def zone_level(bin_size: float, max_bins_per_axis: int, level_step: int = 1):
     """The bin level each rectangle is stored at.
 
     At side ``s`` a span ``w`` touches at most ``w / s + 2`` bins, so the level
-    is the smallest ``k`` with ``bin_size * 2**k >= w / (max_bins_per_axis - 2)``.
+    is the smallest multiple ``k`` of ``level_step`` with
+    ``bin_size * 2**k >= w / (max_bins_per_axis - 2)``.
     """
     span = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
     per_axis = float(max_bins_per_axis - 2)
-    raw = F.ceil(F.log2(span / F.lit(per_axis * bin_size)))
+    raw = F.ceil(F.log2(span / F.lit(per_axis * bin_size)) / level_step) * level_step
     level = F.when(span <= F.lit(per_axis * bin_size), F.lit(0)).otherwise(raw)
     far = F.greatest(F.abs("min_lon"), F.abs("max_lon"), F.abs("min_lat"), F.abs("max_lat"))
     # Bins index as BIGINT; coordinates this far out go to the catch-all bin.
     return F.when((level > MAX_LEVEL) | (far > F.lit(1e12)), F.lit(CATCH_ALL)).otherwise(level).cast("int")
 
 
-def _binned(zones: DataFrame, bin_size: float, max_bins_per_axis: int) -> DataFrame:
+def _binned(zones: DataFrame, bin_size: float, max_bins_per_axis: int, level_step: int = 1) -> DataFrame:
     """Rectangles with their level and their first and last bin on both axes."""
-    z = zones.withColumn("_lvl", zone_level(bin_size, max_bins_per_axis))
+    z = zones.withColumn("_lvl", zone_level(bin_size, max_bins_per_axis, level_step))
     side = _side(F.col("_lvl"), bin_size)
     top = F.col("_lvl") == CATCH_ALL
     return z.withColumns({
@@ -74,10 +75,10 @@ def _binned(zones: DataFrame, bin_size: float, max_bins_per_axis: int) -> DataFr
         for name, bound in (("_bx0", "min_lon"), ("_bx1", "max_lon"), ("_by0", "min_lat"), ("_by1", "max_lat"))})
 
 
-def explode_zones(zones: DataFrame, bin_size: float, max_bins_per_axis: int) -> DataFrame:
+def explode_zones(zones: DataFrame, bin_size: float, max_bins_per_axis: int, level_step: int = 1) -> DataFrame:
     """One row per (rectangle row, bin it touches at its level)."""
     return (
-        _binned(zones, bin_size, max_bins_per_axis)
+        _binned(zones, bin_size, max_bins_per_axis, level_step)
         .withColumn("_bx", F.explode(F.sequence("_bx0", "_bx1")))
         .withColumn("_by", F.explode(F.sequence("_by0", "_by1")))
         .drop("_bx0", "_bx1", "_by0", "_by1")
@@ -103,14 +104,14 @@ def explode_points(points: DataFrame, levels: list[int], bin_size: float,
     )
 
 
-def zone_levels(zones: DataFrame, bin_size: float, max_bins_per_axis: int) -> dict[int, int]:
+def zone_levels(zones: DataFrame, bin_size: float, max_bins_per_axis: int, level_step: int = 1) -> dict[int, int]:
     """The bin levels the rectangles occupy, and how many bins they touch on each.
 
     A small action: at most ``MAX_LEVEL + 2`` rows come back, so points are only
     replicated to levels that hold a rectangle.
     """
     bins = (F.col("_bx1") - F.col("_bx0") + 1) * (F.col("_by1") - F.col("_by0") + 1)
-    rows = _binned(zones, bin_size, max_bins_per_axis).groupBy("_lvl").agg(F.sum(bins).alias("n")).collect()
+    rows = _binned(zones, bin_size, max_bins_per_axis, level_step).groupBy("_lvl").agg(F.sum(bins).alias("n")).collect()
     return {r["_lvl"]: r["n"] for r in sorted(rows, key=lambda r: r["_lvl"])}
 
 

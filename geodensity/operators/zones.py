@@ -10,6 +10,11 @@ Counting joins *locations*, not rows.  Points collapse to distinct
 count before the join, and a pair contributes ``weight * listed``.  The result is
 the same as joining every row, but the join carries far fewer rows and a hot
 location (a taxi stand) stays one row.
+
+With many rectangles most points lie in many of them, and the pairs would grow with
+the points times the rectangles.  The results that need no pairs are then found without
+them, by :mod:`geodensity.operators.dense_rectangles`; ``strategy='group'`` does so
+however few the rectangles are.
 """
 
 from __future__ import annotations
@@ -18,17 +23,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geodensity.functions.lineage import stored
+from geodensity.operators import dense_rectangles
 from geodensity.operators.containment import (
     join_points_zones, join_zones, listed_rectangles, weighted_locations,
 )
 
 BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
+MOST_JOINED = 5_000
+"""More rectangles than these are not joined with their points, unless the pairs themselves are wanted."""
+
+
+def _without_pairs(rects: DataFrame, strategy: str) -> bool:
+    return strategy == "group" or strategy == "auto" and rects.limit(MOST_JOINED + 1).count() > MOST_JOINED
 
 
 def zone_counts(points: DataFrame, zones: DataFrame, *,
                 point_keys: list[str] | tuple[str, ...] = (),
                 zone_keys: list[str] | tuple[str, ...] = (),
-                distinct_zones: bool = False, **join_options) -> DataFrame:
+                distinct_zones: bool = False, strategy: str = "auto", **join_options) -> DataFrame:
     """Pairs per ``(point_keys..., zone_keys..., rectangle)``: column ``count``.
 
     ``points`` holds usable points (``lon, lat`` and any ``point_keys``, such as
@@ -40,7 +52,10 @@ def zone_counts(points: DataFrame, zones: DataFrame, *,
     rects = listed_rectangles(zones, zone_keys)
     if distinct_zones:
         rects = rects.withColumn("listed", F.lit(1).cast("bigint"))
-    pairs = join_points_zones(locs, rects, **join_options)
+    if _without_pairs(rects, strategy):
+        pairs = dense_rectangles.count_inside(locs, rects, point_keys).withColumnRenamed("inside", "weight")
+    else:
+        pairs = join_points_zones(locs, rects, strategy=strategy, **join_options)
     return pairs.groupBy(*point_keys, *zone_keys, "rectangle").agg(
         F.sum(F.col("weight") * F.col("listed")).alias("count"))
 
