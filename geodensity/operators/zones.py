@@ -85,7 +85,7 @@ def zone_point_pairs(points: DataFrame, zones: DataFrame, **join_options) -> Dat
     return join_points_zones(points, zones, **join_options)
 
 
-def edge_matches(points: DataFrame, zones: DataFrame, **join_options) -> DataFrame:
+def edge_matches(points: DataFrame, zones: DataFrame, strategy: str = "auto", **join_options) -> DataFrame:
     """Per rectangle: pairs whose point lies exactly on an edge, and all pairs.
 
     Columns ``rectangle, on_edge, count``; rectangles with no edge pair are
@@ -93,7 +93,11 @@ def edge_matches(points: DataFrame, zones: DataFrame, **join_options) -> DataFra
     """
     locs = weighted_locations(points)
     rects = listed_rectangles(zones)
-    pairs = join_points_zones(locs, rects, **join_options)
+    if _without_pairs(rects, strategy):
+        return dense_rectangles.count_inside(locs, rects, edges=True).groupBy("rectangle").agg(
+            F.sum(F.col("on_edge") * F.col("listed")).alias("on_edge"),
+            F.sum(F.col("inside") * F.col("listed")).alias("count")).where(F.col("on_edge") > 0)
+    pairs = join_points_zones(locs, rects, strategy=strategy, **join_options)
     on_edge = (
         (F.col("lon") == F.col("min_lon")) | (F.col("lon") == F.col("max_lon"))
         | (F.col("lat") == F.col("min_lat")) | (F.col("lat") == F.col("max_lat"))
