@@ -65,6 +65,19 @@ def weight_inside(x: np.ndarray, y: np.ndarray, weight: np.ndarray, bounds: Sequ
     return total
 
 
+def covered(x: np.ndarray, y: np.ndarray, bounds: Sequence[np.ndarray]) -> np.ndarray:
+    """Whether each point lies in any of the rectangles.
+
+    A rectangle adds one to all places right of and above its lower left corner, and its other corners take it back.
+    """
+    x0, y0, x1, y1 = bounds
+    past_x, past_y = np.nextafter(x1, np.inf), np.nextafter(y1, np.inf)
+    signs = np.repeat(np.array([1, -1, -1, 1]), len(x0))
+    nowhere = np.full(len(x), -np.inf)
+    return weight_inside(np.concatenate([x0, past_x, x0, past_x]), np.concatenate([y0, y0, past_y, past_y]), signs,
+                         (nowhere, nowhere, x, y)) > 0
+
+
 def _numbers(table: pa.Table, names: Sequence[str]) -> list[np.ndarray]:
     return [table.column(c).to_numpy() for c in names]
 
@@ -123,3 +136,13 @@ def count_inside(locations: DataFrame, rectangles: DataFrame, keys: Sequence[str
 
     schema = StructType([*rectangles.select(*kept).schema, *(locations.schema[key] for key in keys)]).add("inside", "long")
     return in_groups(locations, rectangles, meet, schema.add("on_edge", "long") if edges else schema)
+
+
+def locations_covered(locations: DataFrame, rectangles: DataFrame) -> DataFrame:
+    """The locations in at least one rectangle, once for each of their groups with one."""
+    columns = locations.columns
+
+    def meet(points: pa.Table, zones: pa.Table) -> pa.Table:
+        return points.select(columns).filter(pa.array(covered(*_numbers(points, ["lon", "lat"]), _numbers(zones, BOUNDS))))
+
+    return in_groups(locations, rectangles.select(*BOUNDS).distinct(), meet, locations.schema)

@@ -117,7 +117,7 @@ def empty_zones(points: DataFrame, zones: DataFrame, **join_options) -> DataFram
     return rects.join(hit, "rectangle", "left_anti").select("rectangle", "listed")
 
 
-def coverage_summary(points: DataFrame, zones: DataFrame, **join_options) -> DataFrame:
+def coverage_summary(points: DataFrame, zones: DataFrame, strategy: str = "auto", **join_options) -> DataFrame:
     """Points inside at least one rectangle, and points inside none.
 
     One row: ``valid_points, in_any_zone, in_no_zone``.  A point inside several
@@ -125,10 +125,12 @@ def coverage_summary(points: DataFrame, zones: DataFrame, **join_options) -> Dat
     """
     locs = weighted_locations(points)
     rects = listed_rectangles(zones).select("rectangle", *BOUNDS)
-    covered = (
-        join_points_zones(locs, rects, how="left_semi", **join_options)
-        .select("lon", "lat", "weight").dropDuplicates(["lon", "lat"])
-    )
+    if _without_pairs(rects, strategy):
+        locs = stored(locs)
+        hit = dense_rectangles.locations_covered(locs, rects)
+    else:
+        hit = join_points_zones(locs, rects, how="left_semi", strategy=strategy, **join_options)
+    covered = hit.select("lon", "lat", "weight").dropDuplicates(["lon", "lat"])
     total = locs.agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("valid_points"))
     inside = covered.agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("v")).scalar()
     return total.select(

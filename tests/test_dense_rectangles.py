@@ -33,7 +33,8 @@ def tables(spark):
     lambda p, z, s: zones.zone_counts(p, z, strategy=s, point_keys=["day"], zone_keys=["zone_file"]),
     lambda p, z, s: zones.edge_matches(p, z, strategy=s),
     lambda p, z, s: zones.empty_zones(p, z, strategy=s),
-], ids=["counts", "counts by key", "edges", "empty"])
+    lambda p, z, s: zones.coverage_summary(p, z, strategy=s),
+], ids=["counts", "counts by key", "edges", "empty", "coverage"])
 def test_groups_equal_the_join(tables, monkeypatch, job):
     monkeypatch.setattr(dense_rectangles, "MOST_ROWS", 300)
     found, joined = (sorted(map(repr, job(*tables, strategy).collect())) for strategy in ("group", "shuffle"))
