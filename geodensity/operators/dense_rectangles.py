@@ -78,6 +78,25 @@ def covered(x: np.ndarray, y: np.ndarray, bounds: Sequence[np.ndarray]) -> np.nd
                          (nowhere, nowhere, x, y)) > 0
 
 
+def first_around(x: np.ndarray, y: np.ndarray, bounds: Sequence[np.ndarray]) -> np.ndarray:
+    """The number of the first rectangle around each point, or -1.  Halves of the list are searched in turn."""
+    found = np.full(len(x), -1)
+    todo = [(np.arange(len(x)), 0, len(bounds[0]))]
+    while todo:
+        rows, start, end = todo.pop()
+        if end - start <= FEW:
+            for i in range(start, end):
+                x0, y0, x1, y1 = (b[i] for b in bounds)
+                inside = (x[rows] >= x0) & (x[rows] <= x1) & (y[rows] >= y0) & (y[rows] <= y1)
+                found[rows[inside]] = i
+                rows = rows[~inside]
+        elif len(rows):
+            middle = (start + end) // 2
+            early = covered(x[rows], y[rows], [b[start:middle] for b in bounds])
+            todo += [(rows[early], start, middle), (rows[~early], middle, end)]
+    return found
+
+
 def _numbers(table: pa.Table, names: Sequence[str]) -> list[np.ndarray]:
     return [table.column(c).to_numpy() for c in names]
 
@@ -138,6 +157,25 @@ def count_inside(locations: DataFrame, rectangles: DataFrame, keys: Sequence[str
     return in_groups(locations, rectangles, meet, schema.add("on_edge", "long") if edges else schema)
 
 
+def smallest_around(locations: DataFrame, rectangles: DataFrame) -> DataFrame:
+    """``lon, lat, area, rectangle``: the smallest rectangle around each location in each of its groups.
+
+    Of equally large ones the first by text is taken.  Locations in no rectangle are left out.
+    """
+    def meet(points: pa.Table, zones: pa.Table) -> pa.Table:
+        x0, y0, x1, y1 = _numbers(zones, BOUNDS)
+        zones = zones.select(["rectangle"]).append_column("area", pa.array((x1 - x0) * (y1 - y0)))
+        order = pc.sort_indices(zones, sort_keys=[("area", "ascending"), ("rectangle", "ascending")]).to_numpy()
+        found = first_around(*_numbers(points, ["lon", "lat"]), [b[order] for b in (x0, y0, x1, y1)])
+        hit = np.flatnonzero(found >= 0)
+        around = zones.take(pa.array(order[found[hit]]))
+        return points.select(["lon", "lat"]).take(pa.array(hit)).append_column(
+            "area", around.column("area")).append_column("rectangle", around.column("rectangle"))
+
+    return in_groups(locations.select("lon", "lat"), rectangles.select("rectangle", *BOUNDS), meet,
+                     "lon double, lat double, area double, rectangle string")
+
+
 def locations_covered(locations: DataFrame, rectangles: DataFrame) -> DataFrame:
     """The locations in at least one rectangle, once for each of their groups with one."""
     columns = locations.columns

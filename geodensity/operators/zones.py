@@ -140,15 +140,18 @@ def coverage_summary(points: DataFrame, zones: DataFrame, strategy: str = "auto"
     )
 
 
-def smallest_zone(locations: DataFrame, zones: DataFrame, **join_options) -> DataFrame:
+def smallest_zone(locations: DataFrame, zones: DataFrame, strategy: str = "auto", **join_options) -> DataFrame:
     """``lon, lat, zone``: the rectangle with the smallest area around each location.
 
     Of equally large ones the first by text is taken.  Locations in no rectangle are left out.
     """
     rects = listed_rectangles(zones).select("rectangle", *BOUNDS)
-    area = (F.col("max_lon") - F.col("min_lon")) * (F.col("max_lat") - F.col("min_lat"))
-    return join_points_zones(locations.select("lon", "lat"), rects, **join_options).groupBy("lon", "lat").agg(
-        F.min(F.struct(area.alias("area"), "rectangle"))["rectangle"].alias("zone"))
+    if _without_pairs(rects, strategy):
+        around = dense_rectangles.smallest_around(locations, rects)
+    else:
+        area = (F.col("max_lon") - F.col("min_lon")) * (F.col("max_lat") - F.col("min_lat"))
+        around = join_points_zones(locations.select("lon", "lat"), rects, strategy=strategy, **join_options).withColumn("area", area)
+    return around.groupBy("lon", "lat").agg(F.min(F.struct("area", "rectangle"))["rectangle"].alias("zone"))
 
 
 def zone_flows(trips: DataFrame, zones: DataFrame, outside: str = "outside", **join_options) -> DataFrame:
