@@ -193,16 +193,10 @@ def overlapping_zones(zones: DataFrame, **bins) -> DataFrame:
 def distinct_points_per_zone(points: DataFrame, zones: DataFrame, **join_options) -> DataFrame:
     """Distinct ``(lon, lat)`` locations inside each rectangle.
 
-    Points are already collapsed to distinct locations before the join, so
-    counting pair rows per rectangle is exact and costs no more than the
-    hot-zone count itself.  Columns ``rectangle, distinct_points``.
+    Exact: every location is counted once, however many points it has.  Columns ``rectangle, distinct_points``.
     """
-    locs = weighted_locations(points).select("lon", "lat")
-    rects = listed_rectangles(zones).select("rectangle", *BOUNDS)
-    return (
-        join_points_zones(locs, rects, **join_options)
-        .groupBy("rectangle").agg(F.count(F.lit(1)).alias("distinct_points"))
-    )
+    places = points.select("lon", "lat").distinct()
+    return zone_counts(places, zones, distinct_zones=True, **join_options).withColumnRenamed("count", "distinct_points")
 
 
 def ranked_zones(counts: DataFrame, k: int = 10, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:

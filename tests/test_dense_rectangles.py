@@ -35,7 +35,8 @@ def tables(spark):
     lambda p, z, s: zones.empty_zones(p, z, strategy=s),
     lambda p, z, s: zones.coverage_summary(p, z, strategy=s),
     lambda p, z, s: zones.smallest_zone(p, z, strategy=s),
-], ids=["counts", "counts by key", "edges", "empty", "coverage", "smallest"])
+    lambda p, z, s: zones.distinct_points_per_zone(p, z, strategy=s),
+], ids=["counts", "counts by key", "edges", "empty", "coverage", "smallest", "distinct"])
 def test_groups_equal_the_join(tables, monkeypatch, job):
     monkeypatch.setattr(dense_rectangles, "MOST_ROWS", 300)
     found, joined = (sorted(map(repr, job(*tables, strategy).collect())) for strategy in ("group", "shuffle"))
