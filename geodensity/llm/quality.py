@@ -56,15 +56,30 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def _telling(row: np.ndarray, column: np.ndarray, grades: np.ndarray, n_grades: int) -> np.ndarray:
+def _valued_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(owner, feature, value)``: each text's words, then its byte runs by their share of the text."""
+    word_owner, word = _word_features(texts)
+    owner, run = _run_features(texts)
+    pairs, times = np.unique(owner << BITS | run, return_counts=True)
+    run_owner, length = pairs >> BITS, np.bincount(owner, minlength=len(texts))
+    return (np.concatenate([word_owner, run_owner]), np.concatenate([word, (pairs & (1 << BITS) - 1) + (1 << BITS)]),
+            np.concatenate([np.ones(len(word)), RUN_SCALE * times / length[run_owner]]))
+
+
+def _telling(texts: pa.Array, grades: np.ndarray, n_grades: int) -> np.ndarray:
     """Which features separate the texts at some grade, as a mask over all features."""
-    uses = np.bincount(column, minlength=2 << BITS)
+    uses, lows, done = np.zeros(2 << BITS), np.zeros((n_grades - 1, 2 << BITS)), 0
+    for _, part in slices(texts):
+        owner, column, _ = _valued_features(part)
+        uses += np.bincount(column, minlength=2 << BITS)
+        for k, low in enumerate(lows):
+            low += np.bincount(column, (grades <= k)[owner + done], minlength=2 << BITS)
+        done += len(part)
     found = np.zeros(2 << BITS, bool)
-    for k in range(n_grades - 1):
-        low = grades <= k
-        share = low.mean()
+    for k, low in enumerate(lows):
+        share = (grades <= k).mean()
         chance = np.sqrt(uses * share * (1 - share) * (1 - uses / len(grades)) + 0.5)
-        found |= np.abs(np.bincount(column, low[row], minlength=2 << BITS) - uses * share) > LEAST_DEVIATIONS * chance
+        found |= np.abs(low - uses * share) > LEAST_DEVIATIONS * chance
     return found & (uses >= LEAST_USES)
 
 
@@ -78,18 +93,15 @@ def fit(texts: list[str], grades: np.ndarray, n_grades: int) -> tuple[np.ndarray
     """
     rows, columns, values = [], [], []
     done = 0
-    for _, part in slices(pa.array(texts, pa.large_string())):
-        owner, word = _word_features(part)
-        rows.append(owner + done), columns.append(word), values.append(np.ones(len(word)))
-        owner, run = _run_features(part)
-        pairs, times = np.unique(owner << BITS | run, return_counts=True)
-        owner, length = pairs >> BITS, np.bincount(owner, minlength=len(part))
-        rows.append(owner + done), columns.append((pairs & (1 << BITS) - 1) + (1 << BITS))
-        values.append(RUN_SCALE * times / length[owner])
+    array = pa.array(texts, pa.large_string())
+    # found in a pass of their own, as all features of all texts together would take far more memory than the telling ones
+    telling = _telling(array, grades, n_grades)
+    for _, part in slices(array):
+        owner, column, value = _valued_features(part)
+        kept = telling[column]
+        rows.append(owner[kept] + done), columns.append(column[kept]), values.append(value[kept])
         done += len(part)
     row, column, value = map(np.concatenate, (rows, columns, values))
-    telling = _telling(row, column, grades, n_grades)[column]
-    row, column, value = row[telling], column[telling], value[telling]
     used, column = np.unique(column, return_inverse=True)
 
     share = np.cumsum(np.bincount(grades, minlength=n_grades) + 1.0)[:-1] / (len(grades) + n_grades)
