@@ -25,6 +25,8 @@ BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
 BINS = {"bin_size": 0.04, "max_bins_per_axis": 3, "level_step": 3}
 MOST_ROWS = 1_000_000
 """A group has about so many points and so many rectangles at most."""
+MOST_KEYS = 8
+"""A group has points of about so many keys at most, as it may return every rectangle for each of them."""
 FEW = 32
 """So few rectangles are held against points one by one."""
 
@@ -101,24 +103,37 @@ def _numbers(table: pa.Table, names: Sequence[str]) -> list[np.ndarray]:
     return [table.column(c).to_numpy() for c in names]
 
 
-def in_groups(points: DataFrame, zones: DataFrame, meet: Meet, schema: StructType) -> DataFrame:
+def in_groups(points: DataFrame, zones: DataFrame, meet: Meet, schema: StructType, keys: Sequence[str] = ()) -> DataFrame:
     """What ``meet`` returns for each group of points and rectangles that may contain them.
 
-    Every point meets every rectangle around it in exactly one group.
+    Every point meets every rectangle around it in exactly one group.  A full bin's points are dealt by their
+    ``keys``, so that results for each of the keys' values come from one group, or from few if it has very many points.
     """
     points, zones = stored(points), stored(zones)
     sides = [explode_points(points, list(zone_levels(zones, **BINS)) or [0], BINS["bin_size"]), explode_zones(zones, **BINS)]
+    full = F.ceil(F.count(F.lit(1)) / MOST_ROWS)
+    sizes = [full, full]
+    if keys:
+        sides[0] = sides[0].withColumn("_key", F.xxhash64(*keys))
+        sizes[0] = F.greatest(full, F.ceil(F.approx_count_distinct("_key") / MOST_KEYS))
     # few bins are that full
-    shares = [F.broadcast(side.groupBy(*LEVEL_COLS).agg(F.ceil(F.count(F.lit(1)) / MOST_ROWS).cast("int").alias(f"_of{i}"))
-                          .where(f"_of{i} > 1")) for i, side in enumerate(sides)]
+    shares = [F.broadcast(side.groupBy(*LEVEL_COLS).agg(size.cast("int").alias(f"_of{i}")).where(f"_of{i} > 1"))
+              for i, (side, size) in enumerate(zip(sides, sizes))]
+    if keys:
+        frequent = sides[0].groupBy(*LEVEL_COLS, "_key").agg(full.cast("int").alias("_of_key")).where("_of_key > 1")
+        sides[0] = sides[0].join(F.broadcast(frequent), [*LEVEL_COLS, "_key"], "left")
     dealt = []
     for i, (side, rows) in enumerate(zip(sides, (points, zones))):
         for share in shares:
             side = side.join(share, LEVEL_COLS, "left")
         own, other = F.coalesce(f"_of{i}", F.lit(1)), F.coalesce(f"_of{1 - i}", F.lit(1))
+        part = F.pmod(F.xxhash64(*rows.columns), own)
+        if keys and i == 0:
+            within = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_of_key", F.lit(1)))
+            part = F.pmod(F.pmod("_key", own) + within, own)
         dealt.append(side.withColumns({
-            f"_part{i}": F.pmod(F.xxhash64(*rows.columns), own).cast("int"),
-            f"_part{1 - i}": F.explode(F.sequence(F.lit(0), other - 1))}).drop("_of0", "_of1")
+            f"_part{i}": part.cast("int"),
+            f"_part{1 - i}": F.explode(F.sequence(F.lit(0), other - 1))}).drop("_of0", "_of1", "_key", "_of_key")
             .groupBy(*LEVEL_COLS, "_part0", "_part1"))
     return dealt[0].cogroup(dealt[1]).applyInArrow(meet, schema)
 
@@ -154,7 +169,7 @@ def count_inside(locations: DataFrame, rectangles: DataFrame, keys: Sequence[str
         return pa.concat_tables(parts)
 
     schema = StructType([*rectangles.select(*kept).schema, *(locations.schema[key] for key in keys)]).add("inside", "long")
-    return in_groups(locations, rectangles, meet, schema.add("on_edge", "long") if edges else schema)
+    return in_groups(locations, rectangles, meet, schema.add("on_edge", "long") if edges else schema, keys)
 
 
 def smallest_around(locations: DataFrame, rectangles: DataFrame) -> DataFrame:

@@ -52,3 +52,14 @@ def test_many_rectangles_build_no_pairs(spark):
     counts = zones.zone_counts(points, rects)
     assert "_z_lvl" not in counts._jdf.queryExecution().optimizedPlan().toString()
     assert counts.agg(F.count(F.lit(1)), F.min("count"), F.max("count")).first() == (6_000, 20_000, 20_000)
+
+
+def test_each_day_of_a_full_bin_is_counted_in_one_group(spark, monkeypatch):
+    """However many groups a bin is dealt into, a rectangle has one row for each day and not one for each group."""
+    monkeypatch.setattr(dense_rectangles, "MOST_ROWS", 100)
+    points = spark.range(2_000).select(
+        (0.01 + F.col("id") / 1e6).alias("lon"), F.lit(0.01).alias("lat"), F.lit(1).cast("bigint").alias("weight"), (F.col("id") % 40).alias("day"))
+    rects = spark.createDataFrame([("a", 0.0, 0.0, 0.03, 0.03), ("b", 0.005, 0.0, 0.02, 0.02)],
+                                  ["rectangle", "min_lon", "min_lat", "max_lon", "max_lat"])
+    found = dense_rectangles.count_inside(points, rects, ["day"]).collect()
+    assert sorted((r["rectangle"], r["day"], r["inside"]) for r in found) == [(name, day, 50) for name in "ab" for day in range(40)]
