@@ -21,7 +21,9 @@ import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -39,15 +41,36 @@ SCHEMA = ("doc_id {kind}, start long, length long, doc_tokens long, sequence_id
           "offset long, window long, step_id long, ids binary")
 
 
-@lru_cache(maxsize=2)
-def _word_ids(vocabulary_json: str) -> Memo:
-    tokenizer = Tokenizer.from_str(vocabulary_json)
+WORDS_AT_ONCE = 500
+
+
+class WordIds(Memo):
+    """The token ids of each word, as bytes.  Words are learned many at a time, as a call costs more than a short word."""
+
+    def __init__(self, vocabulary_json: str) -> None:
+        self.tokenizer = Tokenizer.from_str(vocabulary_json)
+        super().__init__(lambda word: self.encoded([word])[0])
 
-    def ids(word: bytes) -> bytes:
-        found = tokenizer.encode(word.decode("utf-8", "surrogatepass"), add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in found)
+    def encoded(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids, found in one text that has a space before every word."""
+        texts = [word.decode("utf-8", "surrogatepass") for word in words]
+        found = self.tokenizer.encode(" " + " ".join(texts), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        token_ends = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 1]
+        word_ends = np.cumsum([len(text) + 1 for text in texts])
+        upto = [0, *(4 * np.searchsorted(token_ends, word_ends, "right")).tolist()]
+        return [ids[start:end] for start, end in pairwise(upto)]
 
-    return Memo(ids)
+    def learn(self, words: set[bytes]) -> None:
+        new = list(words.difference(self))
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            some = new[start:start + WORDS_AT_ONCE]
+            self.update(zip(some, self.encoded(some), strict=True))
+
+
+@lru_cache(maxsize=2)
+def _word_ids(vocabulary_json: str) -> WordIds:
+    return WordIds(vocabulary_json)
 
 
 class Packer:
@@ -164,8 +187,9 @@ def pack_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
             kinds = [batch.schema.field(0).type, *[pa.int64()] * 7, pa.binary()]
             ids = batch.column(0).to_pylist()
             for start, texts in slices(batch.column(1), 4_000_000):
-                for doc_id, text in zip(ids[start:start + len(texts)], texts, strict=True):
-                    words = text.encode("utf-8", "surrogatepass").split()
+                split = [text.encode("utf-8", "surrogatepass").split() for text in texts]
+                word_ids.learn(set().union(*split))
+                for doc_id, words in zip(ids[start:start + len(texts)], split, strict=True):
                     packer.add(doc_id, b"".join(map(word_ids.__getitem__, words)) + END)
                 word_ids.trim()
                 packer.pack()
